@@ -1,0 +1,54 @@
+"""Compare a Spark DataFrame with DuckDB SQL run over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import os
+
+import duckdb
+from pyspark.sql import Row
+
+TABLES = ("wire_messages", "stored_writes", "ticket_rows", "ticket_lines", "table_dump", "topic_records")
+
+
+def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == int(v) else float(v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def _key(row):
+    return tuple((x is None, repr(x)) for x in row)
+
+
+def assert_same_rows(df, tables_dir: str, sql: str) -> None:
+    got = sorted(spark_rows(df), key=_key)
+    want = sorted(duckdb_rows(tables_dir, sql), key=_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert g == w, f"got {g!r}\nexpected {w!r}"
