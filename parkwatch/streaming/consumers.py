@@ -21,18 +21,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parkwatch.operators import messages as msg
 from parkwatch.operators import topic as tp
-from parkwatch.schemas import ALERT_CODE, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_COLUMNS
+from parkwatch.operators.keyed import last_per_key, with_previous
+from parkwatch.operators.table import item_image
+from parkwatch.schemas import ALERT_CODE, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_COLUMNS, STORED_ROW
+from parkwatch.session import ship_package
 from parkwatch.sinks.console import DEFAULT_ROWS
-from parkwatch.streaming.runner import start, write_batch
+from parkwatch.streaming.runner import read_batches_before, start, write_batch
 
 # Called on executors with the rows (id, seq, body) of one partition of a batch.
 Notifier = Callable[[Iterable[Row]], None]
@@ -52,6 +52,8 @@ def run_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str
                        notifier: Notifier | None = None, **start_args) -> StreamingQuery:
     """Raise alerts from a record stream into ``out``/alerts; rejects into ``out``/rejects."""
     decoded = msg.with_decoded(msg.distinct_records(records))
+    if notifier is not None:
+        ship_package(records.sparkSession)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = _persisted(batch)
@@ -102,63 +104,53 @@ def run_upsert_consumer(records: DataFrame, out: str, checkpoint: str, paired: b
         lambda b, i: write_batch(b, f"{out}/current", i)), checkpoint, **start_args)
 
 
-_CHANGE_FLAT = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
-     T.StructField("op", T.StringType())]
-    + [T.StructField(f"old_{f.name}", f.dataType) for f in ITEM_IMAGE.fields]
-    + [T.StructField(f"new_{f.name}", f.dataType) for f in ITEM_IMAGE.fields])
-
-_LAST_WRITE = T.StructType([T.StructField("seq", T.LongType())]
-                           + [T.StructField(f.name, f.dataType) for f in ITEM_IMAGE.fields])
-
-_IMAGE_NAMES = ITEM_IMAGE.fieldNames()
-
-
-def _changes_for_id(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterable[pd.DataFrame]:
-    """Emit INSERT/MODIFY rows for one id's new writes, continuing from its last image in state."""
-    writes = pd.concat(list(batches), ignore_index=True)
-    writes = writes.drop_duplicates("seq").sort_values("seq", kind="stable")
-    prev = state.get if state.exists else None
-    prev_seq = prev[0] if prev is not None else None
-    prev_image = tuple(prev[1:]) if prev is not None else None
-    out = []
-    for row in writes.itertuples(index=False):
-        if prev_seq is not None and row.seq <= prev_seq:
-            continue
-        image = tuple(None if pd.isna(getattr(row, n)) else getattr(row, n) for n in _IMAGE_NAMES)
-        if prev_image is None:
-            out.append((key[0], row.seq, "INSERT") + (None,) * len(_IMAGE_NAMES) + image)
-        elif image != prev_image:
-            out.append((key[0], row.seq, "MODIFY") + prev_image + image)
-        prev_seq, prev_image = row.seq, image
-    if prev_seq is not None:
-        state.update((int(prev_seq),) + tuple(prev_image))
-    yield pd.DataFrame(out, columns=_CHANGE_FLAT.fieldNames()).astype(
-        {"seq": "int64", "old_ttl": "Int64", "new_ttl": "Int64"})
-
-
-def change_rows(flat: DataFrame) -> DataFrame:
-    """Assemble the flat change columns into (id, seq, op, old, new)."""
-    def image(prefix):
-        s = F.struct(*[F.col(f"{prefix}_{n}").alias(n) for n in _IMAGE_NAMES])
-        return F.when(F.col(f"{prefix}_id").isNotNull(), s).cast(ITEM_IMAGE)
-    return flat.select("id", "seq", "op", image("old").alias("old"), image("new").alias("new"))
+def _batch_changes(writes: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Change rows of one batch's writes, and each id's last applied write after the batch.
+
+    ``before`` holds each id's last applied write from earlier batches.
+    Writes at or below that seq are re-deliveries and are skipped; the first
+    new write of an id is compared with it, later ones with their predecessor
+    in the batch.
+    """
+    images = writes.select("id", "seq", "ingest_epoch", item_image().alias("new")).dropDuplicates(["seq"])
+    known = before.select("id", F.col("seq").alias("_last_seq"), item_image().alias("_last"))
+    fresh = images.join(known, "id", "left").where(
+        F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq")))
+    with_old = with_previous(fresh, "id", "seq", "new", "_prev")
+    with_old = with_old.withColumn("old", F.coalesce(F.col("_prev"), F.col("_last")))
+    changed = with_old.where(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("new")))
+    changes = changed.select(
+        "id", "seq",
+        F.when(F.col("old").isNull(), F.lit("INSERT")).otherwise(F.lit("MODIFY")).alias("op"),
+        F.col("old").cast(ITEM_IMAGE), F.col("new").cast(ITEM_IMAGE))
+    applied = last_per_key(fresh, ["id"], ["seq"]).select("seq", "ingest_epoch", "new.*")
+    return changes, applied
 
 
 def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
                              **start_args) -> StreamingQuery:
     """Emit the message table's change stream into ``out``/changes while records arrive.
 
-    State per id is its last write (seq and image); writes at or below that
-    seq are re-deliveries and are skipped, so no separate de-duplication is
-    needed.  The stream is read in seq order, as the stream assigns it.
+    Per id the consumer keeps its last applied write in ``out``/last_write
+    (one folder per batch, resolved by largest seq), so each batch is compared
+    with the state before it: a batch reads only folders of earlier batch
+    ids, which keeps a retried batch idempotent.  The stream is read in seq
+    order, as the stream assigns it; a write older than its id's last applied
+    write is taken for a re-delivery.
     """
     writes = msg.to_stored_writes(msg.valid_messages(msg.with_decoded(records)), paired=paired)
-    flat = writes.select("id", "seq", *[c for c in _IMAGE_NAMES if c != "id"])
-    changes = flat.groupBy("id").applyInPandasWithState(
-        _changes_for_id, _CHANGE_FLAT, _LAST_WRITE, "append", GroupStateTimeout.NoTimeout)
-    return start(changes.writeStream.outputMode("append").foreachBatch(
-        lambda b, i: write_batch(change_rows(b), f"{out}/changes", i)), checkpoint, **start_args)
+    state_dir = f"{out}/last_write"
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = _persisted(batch)
+        before = read_batches_before(batch.sparkSession, state_dir, batch_id, STORED_ROW)
+        current = last_per_key(before, ["id"], ["seq"])
+        changes, applied = _batch_changes(batch, current)
+        write_batch(changes, f"{out}/changes", batch_id)
+        write_batch(applied.select(*STORED_COLUMNS), state_dir, batch_id)
+        batch.unpersist()
+
+    return start(writes.writeStream.foreachBatch(emit), checkpoint, **start_args)
 
 
 def run_topic_alert_consumer(topic_records: DataFrame, out: str, checkpoint: str,

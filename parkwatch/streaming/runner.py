@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -32,3 +34,17 @@ def start(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = Tru
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_batches_before(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Rows that earlier micro-batches wrote to ``table`` (a retried batch never sees its own output)."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return (spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+                 .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
