@@ -9,44 +9,47 @@ Everything runs inside the JVM and whole-stage codegen; no Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.schemas import MESSAGE_FIELDS, OPTIONAL_FIELDS, REQUIRED_FIELDS
 
 
-def _json_type(field: Column) -> Column:
-    """JSON type name of a variant field: STRING, VOID (JSON null), BIGINT, ...; NULL if absent."""
-    return F.schema_of_variant(field)
+def add_decoded(df: DataFrame, text: Column, name: str = "_msg") -> DataFrame:
+    """Add column ``name``: ``struct<reason, location, time, droneId, violationCode, violationImageId>``.
 
-
-def decode_message(text: Column) -> Column:
-    """Decode JSON text into ``struct<reason, location, time, droneId, violationCode, violationImageId>``.
-
-    ``reason`` is NULL for a valid message and names the first problem otherwise;
-    the five fields are set only for valid messages.
+    ``reason`` is NULL for a valid message and names the first problem
+    otherwise; the five fields are set only for valid messages.  The text is
+    parsed once and each field looked up once: every step is its own
+    projection, which Catalyst keeps apart because its result is used several
+    times, so no CASE branch parses the text again.
     """
-    parsed = F.try_parse_json(text)
-    fields = {f: F.try_variant_get(parsed, f"$.{f}", "variant") for f in MESSAGE_FIELDS}
-    types = {f: _json_type(v) for f, v in fields.items()}
-
-    reason = F.when(text.isNull(), F.lit("null value")).when(
-        parsed.isNull(), F.lit("malformed JSON or repeated key"))
-    reason = reason.when(~F.schema_of_variant(parsed).startswith("OBJECT"),
-                         F.lit("not a JSON object"))
+    cols = df.columns
+    staged = df.withColumn("_text", text).withColumn("_json", F.try_parse_json(F.col("_text")))
+    staged = staged.select(*cols, "_text", "_json", *[
+        F.try_variant_get(F.col("_json"), f"$.{f}", "variant").alias(f"_var_{f}") for f in MESSAGE_FIELDS])
+    staged = staged.select(*cols, "_text", "_json", *[
+        F.col(f"_var_{f}") for f in MESSAGE_FIELDS], *[
+        F.schema_of_variant(F.col(f"_var_{f}")).alias(f"_type_{f}") for f in MESSAGE_FIELDS])
+
+    def kind(f: str) -> Column:
+        return F.col(f"_type_{f}")
+
+    reason = F.when(F.col("_text").isNull(), F.lit("null value")).when(
+        F.col("_json").isNull(), F.lit("malformed JSON or repeated key"))
     for f in REQUIRED_FIELDS:
-        reason = reason.when(types[f].isNull() | (types[f] == "VOID"),
-                             F.lit(f"missing or null {f}"))
-        reason = reason.when(types[f] != "STRING", F.lit(f"{f} is not a string"))
+        reason = reason.when(kind(f).isNull() | (kind(f) == "VOID"), F.lit(f"missing or null {f}"))
+        reason = reason.when(kind(f) != "STRING", F.lit(f"{f} is not a string"))
     for f in OPTIONAL_FIELDS:
-        reason = reason.when(types[f].isNotNull() & ~types[f].isin("STRING", "VOID"),
+        reason = reason.when(kind(f).isNotNull() & ~kind(f).isin("STRING", "VOID"),
                              F.lit(f"{f} is not a string"))
+    # A value that is not an object has no fields, so it fails on the first required one.
+    reason = F.when(reason.isNotNull() & ~F.schema_of_variant(F.col("_json")).startswith("OBJECT")
+                    & F.col("_json").isNotNull(), F.lit("not a JSON object")).otherwise(reason)
 
-    values = [
-        F.when(types[f] == "STRING", F.variant_get(fields[f], "$", "string")).alias(f)
-        for f in MESSAGE_FIELDS
-    ]
-    return F.struct(reason.alias("reason"), *values)
+    values = [F.when(kind(f) == "STRING", F.variant_get(F.col(f"_var_{f}"), "$", "string")).alias(f)
+              for f in MESSAGE_FIELDS]
+    return staged.select(*cols, F.struct(reason.alias("reason"), *values).alias(name))
 
 
 def encode_message(location: Column, time: Column, drone_id: Column,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkwatch.functions.json_codec import decode_message, encode_message
+from parkwatch.functions.json_codec import add_decoded, encode_message
 from parkwatch.functions.text import alert_body, storage_key
 from parkwatch.schemas import ALERT_CODE, LEGACY_ALERT_CODE, MESSAGE_FIELDS, STORED_COLUMNS, TTL_SECONDS
 
@@ -28,7 +28,7 @@ def distinct_records(envelopes: DataFrame) -> DataFrame:
 
 def with_decoded(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_msg``: the decoded message struct with a ``reason`` for invalid records."""
-    return envelopes.withColumn("_msg", decode_message(F.col(value_col)))
+    return add_decoded(envelopes, F.col(value_col))
 
 
 def valid_messages(decoded: DataFrame, keep: tuple[str, ...] = ("seq", "ingest_epoch")) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkwatch.functions.json_codec import decode_message
+from parkwatch.functions.json_codec import add_decoded
 from parkwatch.schemas import MESSAGE_FIELDS
 
 
@@ -27,13 +27,13 @@ def topic_envelopes(records: DataFrame) -> DataFrame:
 
 
 def _decoded(records: DataFrame) -> DataFrame:
-    text = utf8_text(F.col("value"))
-    msg = decode_message(text)
+    base = records.select("partition", "offset", F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
+                          F.col("value"), utf8_text(F.col("value")).alias("_utf8"))
+    decoded = add_decoded(base, F.col("_utf8"))
     reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
-               .when(text.isNull(), F.lit("value is not valid UTF-8"))
-               .otherwise(msg.getField("reason")))
-    return records.select("partition", "offset", F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
-                          F.col("value"), reason.alias("reason"), msg.alias("_msg"))
+               .when(F.col("_utf8").isNull(), F.lit("value is not valid UTF-8"))
+               .otherwise(F.col("_msg.reason")))
+    return decoded.withColumn("reason", reason)
 
 
 def decode_topic_records(records: DataFrame) -> DataFrame:

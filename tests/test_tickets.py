@@ -74,3 +74,17 @@ def test_clean_and_rejects_partition_the_input(spark):
     messages = tk.tickets_to_messages(tk.clean_tickets(tickets)).collect()
     assert {m.location for m in messages} == {" Oak", "   "}
     assert all(m.violationCode == "" and m.time == "" and m.violationImageId is None for m in messages)
+
+
+def test_csv_files_on_disk_match_line_scan(spark, tmp_path):
+    files = {"a.csv": TICKET_CSV, "b.csv": TICKET_CSV_REORDERED.replace("\r\n", "\n"),
+             "n.csv": TICKET_CSV_NO_STREET, "h.csv": TICKET_CSV_HEADER_ONLY}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text + "\n", encoding="utf-8")
+    from parkwatch.sources.ticket_files import read_ticket_files
+
+    rows, skipped = read_ticket_files(spark, str(tmp_path / "*.csv"))
+    got = sorted((r.file_id.rsplit("/", 1)[1],) + tuple(r)[1:] for r in rows.collect())
+    want = sorted((r.file_id,) + tuple(r)[2:] for r in tk.scan_tickets(csv_lines(spark, files)).collect())
+    assert got == want
+    assert [(f.rsplit("/", 1)[1], reason) for f, reason in skipped] == [("n.csv", "missing header: Street Name")]
