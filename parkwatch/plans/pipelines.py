@@ -64,8 +64,10 @@ def overwritten_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Either a later write replaced it, or pairing dropped the code.
     """
     decoded = msg.decode_messages(read_envelopes(spark, tables_dir))
-    alerts = msg.with_storage_key(msg.filter_alerts(decoded)).select("seq", "id")
-    current = table.latest_by_key(msg.to_stored_writes(decoded)).select(
+    is_alert = (F.col("violationCode") == F.lit(ALERT_CODE)).alias("_alert")
+    shaped = msg.pair_violation_fields(msg.with_storage_key(decoded.select("*", is_alert)))
+    alerts = shaped.where(F.col("_alert")).select("seq", "id")
+    current = table.latest_by_key(shaped).select(
         "id", F.col("seq").alias("current_seq"), F.col("violationCode").alias("current_code"))
     joined = alerts.join(current, "id")
     gone = (F.col("current_seq") != F.col("seq")) | ~F.col("current_code").eqNullSafe(F.lit(ALERT_CODE))
