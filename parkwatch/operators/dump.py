@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.operators.keyed import last_per_key
+from parkwatch.operators.rows import select_where
 from parkwatch.schemas import ALERT_CODE, MESSAGE_FIELDS, STORED_COLUMNS
 
 # One attribute: name, type letter S or N, one space, the shortest value up to ",}".
@@ -47,17 +48,17 @@ def _integer(text):
 
 def dump_to_table(lines: DataFrame) -> DataFrame:
     """Accepted dump lines as items: line_no, id, five message fields, ttl (NULL unless an integer)."""
-    parsed = _parsed(lines).where(F.col("reason").isNull())
     get = {a: F.col("_attrs").getItem(a) for a in ("id",) + MESSAGE_FIELDS + ("ttl",)}
-    return parsed.select(
-        "line_no", get["id"].alias("id"),
-        *[get[f].alias(f) for f in MESSAGE_FIELDS],
-        _integer(get["ttl"]).alias("ttl"))
+    return select_where(_parsed(lines), F.col("reason").isNull(),
+                        F.col("line_no"), get["id"].alias("id"),
+                        *[get[f].alias(f) for f in MESSAGE_FIELDS],
+                        _integer(get["ttl"]).alias("ttl"))
 
 
 def dump_rejects(lines: DataFrame) -> DataFrame:
     """Dump lines that are not items, unchanged, with the reason."""
-    return _parsed(lines).where(F.col("reason").isNotNull()).select("line_no", "value", "reason")
+    return select_where(_parsed(lines), F.col("reason").isNotNull(),
+                        F.col("line_no"), F.col("value"), F.col("reason"))
 
 
 def dump_alert_lines(lines: DataFrame, code: str = ALERT_CODE) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from parkwatch.functions.json_codec import add_decoded, encode_message
 from parkwatch.functions.text import alert_body, storage_key
+from parkwatch.operators.rows import select_where
 from parkwatch.schemas import ALERT_CODE, LEGACY_ALERT_CODE, MESSAGE_FIELDS, STORED_COLUMNS, TTL_SECONDS
 
 DECODED_COLUMNS = ("seq", "ingest_epoch") + MESSAGE_FIELDS
@@ -33,14 +34,14 @@ def with_decoded(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
 
 def valid_messages(decoded: DataFrame, keep: tuple[str, ...] = ("seq", "ingest_epoch")) -> DataFrame:
     """Rows whose message decoded, as ``keep`` columns plus the five message fields."""
-    return decoded.where(F.col("_msg.reason").isNull()).select(
-        *keep, *[F.col(f"_msg.{f}").alias(f) for f in MESSAGE_FIELDS])
+    return select_where(decoded, F.col("_msg.reason").isNull(),
+                        *[F.col(c) for c in keep], *[F.col(f"_msg.{f}").alias(f) for f in MESSAGE_FIELDS])
 
 
 def rejected_records(decoded: DataFrame, keep: tuple[str, ...] = ("seq", "ingest_epoch", "value")) -> DataFrame:
     """Rows whose message did not decode: ``keep`` columns unchanged and the reason."""
-    return decoded.where(F.col("_msg.reason").isNotNull()).select(
-        *keep, F.col("_msg.reason").alias("reason"))
+    return select_where(decoded, F.col("_msg.reason").isNotNull(),
+                        *[F.col(c) for c in keep], F.col("_msg.reason").alias("reason"))
 
 
 def decode_messages(envelopes: DataFrame) -> DataFrame:

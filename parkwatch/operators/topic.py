@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.functions.json_codec import add_decoded
+from parkwatch.operators.rows import select_where
 from parkwatch.schemas import MESSAGE_FIELDS
 
 
@@ -38,11 +39,12 @@ def _decoded(records: DataFrame) -> DataFrame:
 
 def decode_topic_records(records: DataFrame) -> DataFrame:
     """Valid topic messages: partition, offset, ingest_epoch and the five fields."""
-    return _decoded(records).where(F.col("reason").isNull()).select(
-        "partition", "offset", "ingest_epoch", *[F.col(f"_msg.{f}").alias(f) for f in MESSAGE_FIELDS])
+    return select_where(_decoded(records), F.col("reason").isNull(),
+                        F.col("partition"), F.col("offset"), F.col("ingest_epoch"),
+                        *[F.col(f"_msg.{f}").alias(f) for f in MESSAGE_FIELDS])
 
 
 def topic_rejects(records: DataFrame) -> DataFrame:
     """Topic records that are not messages, with the raw bytes and the reason."""
-    return _decoded(records).where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "ingest_epoch", "value", "reason")
+    return select_where(_decoded(records), F.col("reason").isNotNull(),
+                        *[F.col(c) for c in ("partition", "offset", "ingest_epoch", "value", "reason")])
