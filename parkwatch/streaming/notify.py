@@ -11,10 +11,10 @@ the same key so that the service drops repeats.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -22,10 +22,14 @@ _LOG_SCHEMA = pa.schema([("id", pa.string()), ("seq", pa.int64()), ("body", pa.s
 
 
 class LogNotifier:
-    """Record each delivered alert (id, seq, body) in a notification log folder."""
+    """Record each delivered alert (id, seq, body) in a notification log folder.
+
+    ``folder`` is a path or URI every executor can reach (for example
+    ``hdfs://`` or ``s3://``); executors write to it directly.
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.rstrip("/")
 
     def __call__(self, rows: Iterable[Row]) -> None:
         batch = [(r["id"], r["seq"], r["body"]) for r in rows]
@@ -34,9 +38,11 @@ class LogNotifier:
         batch.sort(key=lambda r: (r[1], r[0]))
         # The file name depends only on the delivered keys, so a retry rewrites the same file.
         digest = hashlib.sha1(repr([(r[0], r[1]) for r in batch]).encode("utf-8")).hexdigest()
-        os.makedirs(self.folder, exist_ok=True)
+        fs, root = pafs.FileSystem.from_uri(self.folder) if "://" in self.folder else (
+            pafs.LocalFileSystem(), self.folder)
+        fs.create_dir(root, recursive=True)
         table = pa.Table.from_pylist([{"id": i, "seq": s, "body": b} for i, s, b in batch], schema=_LOG_SCHEMA)
-        pq.write_table(table, os.path.join(self.folder, f"delivered-{digest}.parquet"))
+        pq.write_table(table, f"{root}/delivered-{digest}.parquet", filesystem=fs)
 
 
 def read_notification_log(spark: SparkSession, folder: str) -> DataFrame:

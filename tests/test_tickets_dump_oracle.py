@@ -1,0 +1,30 @@
+"""Ticket and dump jobs equal their SQL statements, on clean and on odd data."""
+
+import pytest
+
+from parkwatch.plans import dump as dump_jobs
+from parkwatch.plans import tickets as ticket_jobs
+
+from .oracle import assert_same_rows
+
+JOBS = [
+    (ticket_jobs.clean_tickets, ticket_jobs.CLEAN_TICKETS_SQL),
+    (ticket_jobs.ticket_rejects, ticket_jobs.TICKET_REJECTS_SQL),
+    (ticket_jobs.tickets_to_messages, ticket_jobs.TICKETS_TO_MESSAGES_SQL),
+    (ticket_jobs.assign_drone_id, ticket_jobs.ASSIGN_DRONE_ID_SQL),
+    (dump_jobs.scan_dump, dump_jobs.SCAN_DUMP_SQL),
+    (dump_jobs.dump_to_table, dump_jobs.DUMP_TO_TABLE_SQL),
+    (dump_jobs.dump_alert_lines, dump_jobs.DUMP_ALERT_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j[0].__name__ for j in JOBS])
+def test_matches_sql(spark, sf001, odd, job, sql):
+    for tables in (sf001, odd):
+        assert_same_rows(job(spark, tables), tables, sql)
+
+
+def test_dump_rejects_are_the_other_lines(spark, sf001, odd):
+    for tables in (sf001, odd):
+        assert_same_rows(dump_jobs.dump_rejects(spark, tables).select("line_no", "value"), tables,
+                         dump_jobs.DUMP_REJECTS_SQL)
