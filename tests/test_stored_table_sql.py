@@ -4,7 +4,7 @@ import pytest
 
 from parkwatch.plans import stored_table as st
 
-from .oracle import assert_same_rows
+from .sql_parity import assert_same_rows
 
 JOBS = [
     ("scan_message_table", st.SCAN_MESSAGE_TABLE_SQL),

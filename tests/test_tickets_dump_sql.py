@@ -5,7 +5,7 @@ import pytest
 from parkwatch.plans import dump as dump_jobs
 from parkwatch.plans import tickets as ticket_jobs
 
-from .oracle import assert_same_rows
+from .sql_parity import assert_same_rows
 
 JOBS = [
     (ticket_jobs.clean_tickets, ticket_jobs.CLEAN_TICKETS_SQL),
