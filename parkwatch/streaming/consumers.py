@@ -32,7 +32,7 @@ from parkwatch.operators.table import item_image
 from parkwatch.schemas import ALERT_CODE, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_COLUMNS, STORED_ROW
 from parkwatch.session import ship_package
 from parkwatch.sinks.console import DEFAULT_ROWS
-from parkwatch.streaming.runner import read_batches_before, start, write_batch
+from parkwatch.streaming.runner import read_state_before, start, write_batch
 
 # Called on executors with the rows (id, seq, body) of one partition of a batch.
 Notifier = Callable[[Iterable[Row]], None]
@@ -128,27 +128,31 @@ def _batch_changes(writes: DataFrame, before: DataFrame) -> tuple[DataFrame, Dat
 
 
 def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                             **start_args) -> StreamingQuery:
+                             snapshot_every: int = 20, **start_args) -> StreamingQuery:
     """Emit the message table's change stream into ``out``/changes while records arrive.
 
-    Per id the consumer keeps its last applied write in ``out``/last_write
-    (one folder per batch, resolved by largest seq), so each batch is compared
-    with the state before it: a batch reads only folders of earlier batch
-    ids, which keeps a retried batch idempotent.  The stream is read in seq
-    order, as the stream assigns it; a write older than its id's last applied
-    write is taken for a re-delivery.
+    Per id the consumer keeps its last applied write in ``out``/last_write:
+    one folder per batch, plus a compacted snapshot every ``snapshot_every``
+    batches, so a batch reads the newest snapshot and the few batch folders
+    after it.  A batch reads only what earlier batch ids wrote, which keeps a
+    retried batch idempotent.  The stream is read in seq order, as the stream
+    assigns it; a write older than its id's last applied write is taken for a
+    re-delivery.
     """
     writes = msg.to_stored_writes(msg.valid_messages(msg.with_decoded(records)), paired=paired)
     state_dir = f"{out}/last_write"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = _persisted(batch)
-        before = read_batches_before(batch.sparkSession, state_dir, batch_id, STORED_ROW)
-        current = last_per_key(before, ["id"], ["seq"])
+        current = last_per_key(read_state_before(spark, state_dir, batch_id, STORED_ROW), ["id"], ["seq"])
         changes, applied = _batch_changes(batch, current)
         write_batch(changes, f"{out}/changes", batch_id)
-        write_batch(applied.select(*STORED_COLUMNS), state_dir, batch_id)
+        write_batch(applied.select(*STORED_COLUMNS), f"{state_dir}/batches", batch_id)
         batch.unpersist()
+        if (batch_id + 1) % snapshot_every == 0:
+            state = last_per_key(read_state_before(spark, state_dir, batch_id + 1, STORED_ROW), ["id"], ["seq"])
+            state.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={batch_id}")
 
     return start(writes.writeStream.foreachBatch(emit), checkpoint, **start_args)
 

@@ -95,3 +95,19 @@ def test_month_rules(spark):
     assert months == {0: 5, 1: 5, 2: 2}
     live = {r.month: r.n for r in stats.count_by_month(current, include_live=True).collect()}
     assert live == {5: 2, 2: 1, 4: 1}
+
+
+def _demo_traffic(spark, code_base, modulus):
+    # Made-up drone traffic: drone i sends one message with an image and code base + i mod modulus.
+    rows = [(i, 1_000 + i, f"{i}_Sun Apr 12 14:{i // 60:02d}:{i % 60:02d} CEST 2020", "75001 Paris",
+             f"Sun Apr 12 14:{i // 60:02d}:{i % 60:02d} CEST 2020", str(i), str(code_base + i % modulus),
+             str(i), 1_432_000 + i) for i in range(1, 101)]
+    return spark.createDataFrame(rows, STORED_ROW)
+
+
+def test_demo_traffic_ties_and_no_month(spark):
+    report = _report(_demo_traffic(spark, 666, 10))
+    assert report == (100, 10, "1", 1, None, None, "666", 10)
+    legacy = table.stored_to_messages(table.latest_by_key(_demo_traffic(spark, 42, 5)))
+    assert stats.count_alerts(legacy, "42").collect()[0].n == 20
+    assert tuple(stats.top_violation(legacy).collect()[0]) == ("42", 20)

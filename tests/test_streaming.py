@@ -39,7 +39,8 @@ def _run_all(spark, src, run):
     consumers.run_alert_consumer(stream(), f"{run}/alert", f"{run}/ck_alert",
                                  notifier=LogNotifier(f"{run}/notes")).awaitTermination()
     consumers.run_upsert_consumer(stream(), f"{run}/upsert", f"{run}/ck_upsert").awaitTermination()
-    consumers.run_change_feed_consumer(stream(), f"{run}/feed", f"{run}/ck_feed").awaitTermination()
+    consumers.run_change_feed_consumer(stream(), f"{run}/feed", f"{run}/ck_feed",
+                                       snapshot_every=2).awaitTermination()
 
 
 def test_restart_loses_and_repeats_nothing(spark):
