@@ -44,11 +44,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a provider."""
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    With changelog checkpointing each micro-batch uploads only the state
+    changes, not new RocksDB files, which keeps commits short as state grows.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) is None:
+        spark.conf.set(changelog, "true")
 
 
 def ship_package(spark: SparkSession) -> None:
