@@ -18,13 +18,16 @@ DECODED_COLUMNS = ("seq", "ingest_epoch") + MESSAGE_FIELDS
 
 
 def distinct_records(envelopes: DataFrame) -> DataFrame:
-    """One record per seq; re-delivered copies of a record are identical, so any copy will do.
+    """One record per seq; re-delivered copies of a record are identical rows, so any copy will do.
 
-    Plans as a hash aggregate with map-side partial aggregation, so repeated
-    copies are collapsed before the shuffle.  On a stream it keeps one state
-    entry per seq.
+    On a table this is a whole-row ``distinct``: a hash aggregate with
+    map-side partial aggregation, so copies collapse before the shuffle and
+    nothing is sorted.  On a stream it keeps one state entry per seq (the seq
+    alone, not the row).
     """
-    return envelopes.dropDuplicates(["seq"])
+    if envelopes.isStreaming:
+        return envelopes.dropDuplicates(["seq"])
+    return envelopes.distinct()
 
 
 def with_decoded(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
