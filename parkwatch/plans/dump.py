@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parkwatch.operators import dump as dp
-from parkwatch.operators import stats, table
 from parkwatch.sources.tables import read_table_dump
 
 

@@ -49,9 +49,13 @@ def alert_rows(decoded: DataFrame, code: str = ALERT_CODE) -> DataFrame:
 
 
 def run_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str = ALERT_CODE,
-                       notifier: Notifier | None = None, **start_args) -> StreamingQuery:
-    """Raise alerts from a record stream into ``out``/alerts; rejects into ``out``/rejects."""
-    decoded = msg.with_decoded(msg.distinct_records(records))
+                       notifier: Notifier | None = None, dedup_horizon: str | None = None,
+                       **start_args) -> StreamingQuery:
+    """Raise alerts from a record stream into ``out``/alerts; rejects into ``out``/rejects.
+
+    ``dedup_horizon`` bounds the re-delivery state (see ``distinct_records``).
+    """
+    decoded = msg.with_decoded(msg.distinct_records(records, dedup_horizon))
     if notifier is not None:
         ship_package(records.sparkSession)
 
@@ -68,9 +72,12 @@ def run_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str
 
 
 def run_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                         **start_args) -> StreamingQuery:
-    """Store every valid message as a write in ``out``/message_table; rejects into ``out``/rejects."""
-    decoded = msg.with_decoded(msg.distinct_records(records))
+                         dedup_horizon: str | None = None, **start_args) -> StreamingQuery:
+    """Store every valid message as a write in ``out``/message_table; rejects into ``out``/rejects.
+
+    ``dedup_horizon`` bounds the re-delivery state (see ``distinct_records``).
+    """
+    decoded = msg.with_decoded(msg.distinct_records(records, dedup_horizon))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = _persisted(batch)

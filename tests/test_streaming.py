@@ -68,3 +68,18 @@ def test_restart_loses_and_repeats_nothing(spark):
     feed = spark.read.parquet(f"{run}/feed/changes").select("id", "seq", "op", "old", "new")
     assert sorted(map(repr, feed.collect())) == sorted(map(repr, table.change_feed(batch).collect()))
     assert len(WIRE_LINES) == len(env)
+
+
+def test_bounded_dedup_drops_copies_within_the_horizon(spark):
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(run, "input")
+    line = WIRE_LINES[0]
+    # Record 1 arrives, record 2 a day later, then a copy of record 1 within the 48-hour horizon.
+    t0 = 1_706_659_200
+    for i, rows in enumerate([[(1, t0, line)], [(2, t0 + 86_400, WIRE_LINES[1])], [(1, t0, line)]]):
+        _records(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    stream = read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
+    consumers.run_storage_consumer(stream, f"{run}/store", f"{run}/ck",
+                                   dedup_horizon="48 hours").awaitTermination()
+    stored = read_message_table(spark, f"{run}/store/message_table")
+    assert sorted(r.seq for r in stored.collect()) == [1, 2]
