@@ -116,6 +116,30 @@ def to_stored_writes(messages: DataFrame, paired: bool = True,
     return shaped.select(*STORED_COLUMNS)
 
 
+def stored_or_rejected(decoded: DataFrame, paired: bool = True,
+                       ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Every decoded record once, tagged ``output`` = "message_table" or "rejects".
+
+    Valid records carry the nine stored columns; invalid ones carry seq,
+    ingest_epoch, the raw value and the reason.  Writing this once with
+    ``partitionBy("output")`` stores and quarantines the stream in one pass.
+    """
+    valid = F.col("_msg.reason").isNull()
+    field = {f: F.when(valid, F.col(f"_msg.{f}")) for f in MESSAGE_FIELDS}
+    code, image = field["violationCode"], field["violationImageId"]
+    if paired:
+        both = code.isNotNull() & image.isNotNull()
+        code, image = F.when(both, code), F.when(both, image)
+    return decoded.select(
+        F.when(valid, F.lit("message_table")).otherwise(F.lit("rejects")).alias("output"),
+        "seq", "ingest_epoch",
+        storage_key(field["droneId"], field["time"]).alias("id"),
+        field["location"].alias("location"), field["time"].alias("time"),
+        field["droneId"].alias("droneId"), code.alias("violationCode"), image.alias("violationImageId"),
+        F.when(valid, F.col("ingest_epoch") + F.lit(ttl_seconds)).alias("ttl"),
+        F.when(~valid, F.col("value")).alias("value"), F.col("_msg.reason").alias("reason"))
+
+
 def encode_messages(rows: DataFrame) -> DataFrame:
     """Add ``value``: the compact wire JSON of the five message fields."""
     return rows.withColumn("value", encode_message(*[F.col(f) for f in MESSAGE_FIELDS]))

@@ -31,15 +31,16 @@ LEGACY_TOPIC = "violations"
 # -- storage of the delivered stream ------------------------------------------
 
 def store_stream(spark: SparkSession, envelopes: DataFrame, run: str, paired: bool = True) -> DataFrame:
-    """Decode records, quarantine the invalid ones, append the valid ones to the message table.
+    """Decode records once; write valid ones as the message table and invalid ones as rejects.
 
+    One job: the stream is scanned, de-duplicated and decoded once and written
+    partitioned by output, so ``{run}/records/output=message_table`` is the
+    message table and ``{run}/records/output=rejects`` the quarantine.
     Returns the message table as written (all writes, not yet resolved).
     """
     decoded = msg.with_decoded(msg.distinct_records(envelopes))
-    sink.append_table(msg.rejected_records(decoded), f"{run}/rejects")
-    sink.write_message_table(msg.to_stored_writes(msg.valid_messages(decoded), paired=paired),
-                             f"{run}/message_table")
-    return sink.read_message_table(spark, f"{run}/message_table")
+    msg.stored_or_rejected(decoded, paired=paired).write.partitionBy("output").parquet(f"{run}/records")
+    return sink.read_message_table(spark, f"{run}/records/output=message_table")
 
 
 def _report_of(writes: DataFrame, tie_break: tuple[str, ...] = ()) -> DataFrame:
