@@ -80,12 +80,14 @@ def stream_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change stream emitted while the stream is stored: id, seq, op, old, new."""
+    """The change stream emitted while the stream is stored: id, seq, op, old, new.
+
+    One consumer decodes each batch once, appends its writes to the message
+    table and emits their changes.
+    """
     run = _prepare(spark, "stream_change_feed")
-    storage = consumers.run_storage_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint_storage")
-    feed = consumers.run_change_feed_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint_changes")
-    storage.awaitTermination()
-    feed.awaitTermination()
+    consumers.run_change_feed_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint",
+                                       store=True).awaitTermination()
     return spark.read.parquet(f"{run}/changes").select("id", "seq", "op", "old", "new")
 
 

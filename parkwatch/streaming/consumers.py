@@ -135,9 +135,14 @@ def _batch_changes(writes: DataFrame, before: DataFrame) -> tuple[DataFrame, Dat
 
 
 def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                             snapshot_every: int = 20, **start_args) -> StreamingQuery:
+                             store: bool = False, snapshot_every: int = 20,
+                             **start_args) -> StreamingQuery:
     """Emit the message table's change stream into ``out``/changes while records arrive.
 
+    With ``store`` the same consumer also writes each batch's valid records to
+    ``out``/message_table and the invalid ones to ``out``/rejects, as the
+    storage consumer does, so the stream is decoded once for both.
+
     Per id the consumer keeps its last applied write in ``out``/last_write:
     one folder per batch, plus a compacted snapshot every ``snapshot_every``
     batches, so a batch reads the newest snapshot and the few batch folders
@@ -146,14 +151,18 @@ def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, pair
     assigns it; a write older than its id's last applied write is taken for a
     re-delivery.
     """
-    writes = msg.to_stored_writes(msg.valid_messages(msg.with_decoded(records)), paired=paired)
+    decoded = msg.with_decoded(msg.distinct_records(records) if store else records)
     state_dir = f"{out}/last_write"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = _persisted(batch)
+        writes = msg.to_stored_writes(msg.valid_messages(batch), paired=paired)
+        if store:
+            write_batch(msg.rejected_records(batch), f"{out}/rejects", batch_id)
+            write_batch(writes, f"{out}/message_table", batch_id)
         current = last_per_key(read_state_before(spark, state_dir, batch_id, STORED_ROW), ["id"], ["seq"])
-        changes, applied = _batch_changes(batch, current)
+        changes, applied = _batch_changes(writes, current)
         write_batch(changes, f"{out}/changes", batch_id)
         write_batch(applied.select(*STORED_COLUMNS), f"{state_dir}/batches", batch_id)
         batch.unpersist()
@@ -161,7 +170,7 @@ def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, pair
             state = last_per_key(read_state_before(spark, state_dir, batch_id + 1, STORED_ROW), ["id"], ["seq"])
             state.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={batch_id}")
 
-    return start(writes.writeStream.foreachBatch(emit), checkpoint, **start_args)
+    return start(decoded.writeStream.foreachBatch(emit), checkpoint, **start_args)
 
 
 def run_topic_alert_consumer(topic_records: DataFrame, out: str, checkpoint: str,

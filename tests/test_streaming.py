@@ -40,7 +40,7 @@ def _run_all(spark, src, run):
                                  notifier=LogNotifier(f"{run}/notes")).awaitTermination()
     consumers.run_upsert_consumer(stream(), f"{run}/upsert", f"{run}/ck_upsert").awaitTermination()
     consumers.run_change_feed_consumer(stream(), f"{run}/feed", f"{run}/ck_feed",
-                                       snapshot_every=2).awaitTermination()
+                                       store=True, snapshot_every=2).awaitTermination()
 
 
 def test_restart_loses_and_repeats_nothing(spark):
@@ -66,6 +66,8 @@ def test_restart_loses_and_repeats_nothing(spark):
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, table.latest_by_key(batch).collect()))
 
     feed = spark.read.parquet(f"{run}/feed/changes").select("id", "seq", "op", "old", "new")
+    fed_table = read_message_table(spark, f"{run}/feed/message_table")
+    assert sorted(map(tuple, fed_table.collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(map(repr, feed.collect())) == sorted(map(repr, table.change_feed(batch).collect()))
     assert len(WIRE_LINES) == len(env)
 
