@@ -117,12 +117,13 @@ def to_stored_writes(messages: DataFrame, paired: bool = True,
 
 
 def stored_or_rejected(decoded: DataFrame, paired: bool = True,
-                       ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+                       ttl_seconds: int = TTL_SECONDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every decoded record once, tagged ``output`` = "message_table" or "rejects".
 
     Valid records carry the nine stored columns; invalid ones carry seq,
-    ingest_epoch, the raw value and the reason.  Writing this once with
-    ``partitionBy("output")`` stores and quarantines the stream in one pass.
+    ingest_epoch, the raw value and the reason; ``keep`` columns ride along on
+    both.  Writing this once with ``partitionBy("output")`` stores and
+    quarantines the stream in one pass.
     """
     valid = F.col("_msg.reason").isNull()
     field = {f: F.when(valid, F.col(f"_msg.{f}")) for f in MESSAGE_FIELDS}
@@ -137,7 +138,7 @@ def stored_or_rejected(decoded: DataFrame, paired: bool = True,
         field["location"].alias("location"), field["time"].alias("time"),
         field["droneId"].alias("droneId"), code.alias("violationCode"), image.alias("violationImageId"),
         F.when(valid, F.col("ingest_epoch") + F.lit(ttl_seconds)).alias("ttl"),
-        F.when(~valid, F.col("value")).alias("value"), F.col("_msg.reason").alias("reason"))
+        F.when(~valid, F.col("value")).alias("value"), F.col("_msg.reason").alias("reason"), *keep)
 
 
 def encode_messages(rows: DataFrame) -> DataFrame:

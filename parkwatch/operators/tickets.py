@@ -131,6 +131,40 @@ def ticket_seq(summons: Column) -> Column:
     return F.when(summons.rlike(r"^[+-]?[0-9]+\z"), summons.try_cast("bigint"))
 
 
+def _ticket_value(legacy: bool) -> Column:
+    drone = (F.lit(LEGACY_TICKET_DRONE_ID) if legacy
+             else ticket_drone_id(F.coalesce(F.col("summons_number"), F.lit(""))))
+    return F.to_json(F.struct(
+        ticket_location(F.col("house_number"), F.col("street_name")).alias("location"),
+        F.coalesce(F.col("issue_date"), F.lit("")).alias("time"),
+        drone.alias("droneId"),
+        F.coalesce(F.col("violation_code"), F.lit("")).alias("violationCode")))
+
+
+def backfill_split(lines: DataFrame, load_epoch: int = DEFAULT_LOAD_EPOCH,
+                   legacy: bool = False) -> DataFrame:
+    """Every non-blank data line once, tagged ``output`` = "records" or "rejects".
+
+    Records carry file_id, line_no, seq, ingest_epoch and the JSON value;
+    rejects carry the raw line and the reason.  The lines are tokenised and
+    joined with their headers once; writing this with
+    ``partitionBy("output")`` sends and quarantines the archive in one pass.
+    """
+    rows = _with_fields(scan_ticket_lines(lines))
+    reason = (F.when(F.col("missing_headers").isNull(), F.lit("file has no header line"))
+               .when(F.size("missing_headers") > 0,
+                     F.concat(F.lit("missing header: "), F.array_join("missing_headers", ", ")))
+               .when(~_has_street(F.col("street_name")), F.lit("no street name")))
+    kept = reason.isNull()
+    return rows.select(
+        F.when(kept, F.lit("records")).otherwise(F.lit("rejects")).alias("output"),
+        "file_id", "line_no",
+        F.when(kept, ticket_seq(F.col("summons_number"))).alias("seq"),
+        F.when(kept, F.lit(load_epoch).cast("bigint")).alias("ingest_epoch"),
+        F.when(kept, _ticket_value(legacy)).alias("value"),
+        F.when(~kept, F.col("line")).alias("line"), reason.alias("reason"))
+
+
 def backfill_records(scanned: DataFrame, load_epoch: int = DEFAULT_LOAD_EPOCH,
                      legacy: bool = False) -> DataFrame:
     """Envelope records for the kept tickets of ``scan_tickets``: file_id, line_no, seq, ingest_epoch, value.
@@ -139,13 +173,7 @@ def backfill_records(scanned: DataFrame, load_epoch: int = DEFAULT_LOAD_EPOCH,
     The legacy loader writes one constant drone id instead of the hash.
     """
     kept = scanned.where(_has_street(F.col("street_name")))
-    drone = (F.lit(LEGACY_TICKET_DRONE_ID) if legacy
-             else ticket_drone_id(F.coalesce(F.col("summons_number"), F.lit(""))))
-    value = F.to_json(F.struct(
-        ticket_location(F.col("house_number"), F.col("street_name")).alias("location"),
-        F.coalesce(F.col("issue_date"), F.lit("")).alias("time"),
-        drone.alias("droneId"),
-        F.coalesce(F.col("violation_code"), F.lit("")).alias("violationCode")))
+    value = _ticket_value(legacy)
     return kept.select("file_id", "line_no", ticket_seq(F.col("summons_number")).alias("seq"),
                        F.lit(load_epoch).cast("bigint").alias("ingest_epoch"), value.alias("value"))
 

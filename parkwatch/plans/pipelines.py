@@ -103,26 +103,30 @@ def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- tickets -------------------------------------------------------------------
 
 def _backfill(spark: SparkSession, tables_dir: str, run: str, legacy: bool = False,
-              load_epoch: int = DEFAULT_LOAD_EPOCH) -> DataFrame:
+              load_epoch: int = DEFAULT_LOAD_EPOCH) -> str:
+    """Send the archive: one job writes the kept records and the rejected lines; returns the records folder.
+
+    ``{run}/backfill/output=records`` is a stream folder of envelope records;
+    ``{run}/backfill/output=rejects`` holds the rejected lines with reasons.
+    """
     lines = read_ticket_lines(spark, tables_dir)
     sink.append_table(tk.ticket_file_rejects(lines), f"{run}/file_rejects")
-    sink.append_table(tk.ticket_line_rejects(lines), f"{run}/line_rejects")
-    return tk.backfill_records(tk.scan_tickets(lines), load_epoch, legacy=legacy)
+    tk.backfill_split(lines, load_epoch, legacy=legacy).write.partitionBy("output").parquet(f"{run}/backfill")
+    return f"{run}/backfill/output=records"
 
 
 def backfill_tickets(spark: SparkSession, tables_dir: str,
                      load_epoch: int = DEFAULT_LOAD_EPOCH) -> DataFrame:
     """Load the ticket CSV files into the message stream folder, one envelope record per kept ticket."""
     run = new_run_dir(spark, "backfill_tickets")
-    records = _backfill(spark, tables_dir, run, load_epoch=load_epoch)
-    publish_records(records, f"{run}/stream")
-    return spark.read.parquet(f"{run}/stream").select("file_id", "line_no", "seq", "ingest_epoch", "value")
+    stream = _backfill(spark, tables_dir, run, load_epoch=load_epoch)
+    return spark.read.parquet(stream).select("file_id", "line_no", "seq", "ingest_epoch", "value")
 
 
 def legacy_backfill_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy loader: ticket records to the Kafka topic without keys, one constant drone id."""
     run = new_run_dir(spark, "legacy_backfill_topic")
-    records = _backfill(spark, tables_dir, run, legacy=True).select(
+    records = spark.read.parquet(_backfill(spark, tables_dir, run, legacy=True)).select(
         "file_id", "line_no", F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"))
     write_topic(records, LEGACY_TOPIC, folder=f"{run}/topics")
@@ -136,16 +140,13 @@ def ticket_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolve to the later line.
     """
     run = new_run_dir(spark, "ticket_history_report")
-    publish_records(_backfill(spark, tables_dir, run), f"{run}/stream")
-    records = spark.read.parquet(f"{run}/stream")
-    decoded = msg.with_decoded(records)
-    sink.append_table(msg.rejected_records(decoded, keep=("file_id", "line_no", "seq", "value")),
-                      f"{run}/rejects")
-    stored = msg.valid_messages(decoded, keep=("seq", "ingest_epoch", "file_id", "line_no"))
-    stored = msg.with_ttl(msg.with_storage_key(stored))
-    stored = msg.pair_violation_fields(stored).select(*STORED_COLUMNS, "file_id", "line_no")
-    sink.append_table(stored, f"{run}/message_table")
-    return _report_of(spark.read.parquet(f"{run}/message_table"), tie_break=("file_id", "line_no"))
+    records = spark.read.parquet(_backfill(spark, tables_dir, run))
+    decoded = msg.with_decoded(records.select("file_id", "line_no", "seq", "ingest_epoch", "value"))
+    split = msg.stored_or_rejected(decoded, keep=("file_id", "line_no"))
+    split.write.partitionBy("output").parquet(f"{run}/records")
+    stored = spark.read.parquet(f"{run}/records/output=message_table").select(
+        *STORED_COLUMNS, "file_id", "line_no")
+    return _report_of(stored, tie_break=("file_id", "line_no"))
 
 
 def merge_feeds(spark: SparkSession, tables_dir: str,
