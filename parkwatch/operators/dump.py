@@ -55,6 +55,22 @@ def dump_to_table(lines: DataFrame) -> DataFrame:
                         _integer(get["ttl"]).alias("ttl"))
 
 
+def dump_split(lines: DataFrame) -> DataFrame:
+    """Every dump line once, tagged ``output`` = "items" or "rejects", parsed once.
+
+    Items carry the columns of ``dump_to_table``; rejects carry the raw line
+    and the reason.  Write it with ``partitionBy("output")``.
+    """
+    parsed = _parsed(lines)
+    ok = F.col("reason").isNull()
+    get = {a: F.when(ok, F.col("_attrs").getItem(a)) for a in ("id",) + MESSAGE_FIELDS + ("ttl",)}
+    return parsed.select(
+        F.when(ok, F.lit("items")).otherwise(F.lit("rejects")).alias("output"),
+        "line_no", get["id"].alias("id"), *[get[f].alias(f) for f in MESSAGE_FIELDS],
+        _integer(get["ttl"]).alias("ttl"),
+        F.when(~ok, F.col("value")).alias("value"), "reason")
+
+
 def dump_rejects(lines: DataFrame) -> DataFrame:
     """Dump lines that are not items, unchanged, with the reason."""
     return select_where(_parsed(lines), F.col("reason").isNotNull(),

@@ -37,6 +37,20 @@ def _decoded(records: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reason)
 
 
+def topic_split(records: DataFrame) -> DataFrame:
+    """Every topic record once, tagged ``output`` = "messages" or "rejects", decoded once.
+
+    Write it with ``partitionBy("output")``.
+    """
+    decoded = _decoded(records)
+    ok = F.col("reason").isNull()
+    return decoded.select(
+        F.when(ok, F.lit("messages")).otherwise(F.lit("rejects")).alias("output"),
+        "partition", "offset", "ingest_epoch",
+        *[F.when(ok, F.col(f"_msg.{f}")).alias(f) for f in MESSAGE_FIELDS],
+        F.when(~ok, F.col("value")).alias("value"), "reason")
+
+
 def decode_topic_records(records: DataFrame) -> DataFrame:
     """Valid topic messages: partition, offset, ingest_epoch and the five fields."""
     return select_where(_decoded(records), F.col("reason").isNull(),

@@ -183,10 +183,14 @@ def publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the table dump ------------------------------------------------------------
 
+def _split_dump(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Parse the dump once: items and rejected lines in one write; returns the items."""
+    dp.dump_split(read_table_dump(spark, tables_dir)).write.partitionBy("output").parquet(f"{run}/dump")
+    return spark.read.parquet(f"{run}/dump/output=items").select(*dp.DUMP_ITEM_COLUMNS)
+
+
 def _recover(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    lines = read_table_dump(spark, tables_dir)
-    sink.append_table(dp.dump_rejects(lines), f"{run}/rejects")
-    sink.write_new_table(dp.recover_table(dp.dump_to_table(lines)), f"{run}/message_table")
+    sink.write_new_table(dp.recover_table(_split_dump(spark, tables_dir, run)), f"{run}/message_table")
     return sink.read_message_table(spark, f"{run}/message_table")
 
 
@@ -204,10 +208,7 @@ def dump_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert items parsed from the dump; unparseable lines quarantined, matches printed."""
     run = new_run_dir(spark, "dump_alerts")
-    lines = read_table_dump(spark, tables_dir)
-    sink.append_table(dp.dump_rejects(lines), f"{run}/rejects")
-    sink.append_table(dp.dump_alerts(dp.dump_to_table(lines)), f"{run}/alerts")
-    alerts = spark.read.parquet(f"{run}/alerts")
+    alerts = dp.dump_alerts(_split_dump(spark, tables_dir, run))
     console_sink(alerts)
     return alerts
 
@@ -215,11 +216,11 @@ def dump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- the legacy topic ----------------------------------------------------------
 
 def decode_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid topic messages; tombstones, non-UTF-8 values and bad JSON are quarantined."""
+    """Valid topic messages; tombstones, non-UTF-8 values and bad JSON are quarantined in the same write."""
     run = new_run_dir(spark, "decode_topic_records")
-    records = read_topic_records(spark, tables_dir)
-    sink.append_table(tp.topic_rejects(records), f"{run}/rejects")
-    return tp.decode_topic_records(records)
+    tp.topic_split(read_topic_records(spark, tables_dir)).write.partitionBy("output").parquet(f"{run}/records")
+    return spark.read.parquet(f"{run}/records/output=messages").select(
+        "partition", "offset", "ingest_epoch", "location", "time", "droneId", "violationCode", "violationImageId")
 
 
 def console_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
