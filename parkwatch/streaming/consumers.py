@@ -7,8 +7,9 @@
   message table, with key and expiry;
 * ``run_upsert_consumer``  keeps the current item per id in Spark's state
   store and appends each batch's changed items;
-* ``run_change_feed_consumer`` keeps the last image per id in state and emits
-  INSERT/MODIFY rows.
+* ``run_change_feed_consumer`` compares each batch's writes with the last
+  applied write per id (a table written by earlier batches, compacted into
+  snapshots) and emits INSERT/MODIFY rows; it can store the writes as well.
 
 No consumer interprets the message time, so there is no event-time
 watermark: years-old tickets flow like live messages.  Re-delivered records
@@ -38,10 +39,6 @@ from parkwatch.streaming.runner import read_state_before, start, write_batch
 Notifier = Callable[[Iterable[Row]], None]
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist()
-
-
 def alert_rows(decoded: DataFrame, code: str = ALERT_CODE) -> DataFrame:
     """Alerts of decoded records: seq, ingest_epoch, id and the alert text."""
     alerts = msg.with_alert_body(msg.with_storage_key(msg.filter_alerts(msg.valid_messages(decoded), code)))
@@ -60,7 +57,7 @@ def run_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str
         ship_package(records.sparkSession)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = _persisted(batch)
+        batch = batch.persist()
         write_batch(msg.rejected_records(batch), f"{out}/rejects", batch_id)
         write_batch(alert_rows(batch, code), f"{out}/alerts", batch_id)
         batch.unpersist()
@@ -80,7 +77,7 @@ def run_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired:
     decoded = msg.with_decoded(msg.distinct_records(records, dedup_horizon))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = _persisted(batch)
+        batch = batch.persist()
         write_batch(msg.rejected_records(batch), f"{out}/rejects", batch_id)
         write_batch(msg.to_stored_writes(msg.valid_messages(batch), paired=paired),
                     f"{out}/message_table", batch_id)
@@ -156,7 +153,7 @@ def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, pair
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = _persisted(batch)
+        batch = batch.persist()
         writes = msg.to_stored_writes(msg.valid_messages(batch), paired=paired)
         if store:
             write_batch(msg.rejected_records(batch), f"{out}/rejects", batch_id)
@@ -178,7 +175,7 @@ def run_topic_alert_consumer(topic_records: DataFrame, out: str, checkpoint: str
                              **start_args) -> StreamingQuery:
     """Legacy alerter: decode topic records, alert on ``code``, print alerts; rejects quarantined."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = _persisted(batch)
+        batch = batch.persist()
         write_batch(tp.topic_rejects(batch), f"{out}/rejects", batch_id)
         valid = tp.decode_topic_records(batch)
         alerts = msg.with_alert_body(msg.filter_alerts(valid, code)).select("partition", "offset", "body")
