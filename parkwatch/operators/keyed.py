@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkwatch.session import ensure_checkpoint_dir
+
 # Width of one span of the order axis in ``with_previous``.  Sequence numbers
 # are dense, so a span holds at most this many rows of any key.
 DEFAULT_ORDER_SPAN = 1 << 20
@@ -52,3 +54,24 @@ def with_previous(df: DataFrame, key: str, order: str, value: str, out: str,
     return (d.withColumn(out, F.when(F.col("_first_in_span"), F.col("_carry"))
                                .otherwise(F.col("_prev_in_span")))
              .drop("_span", "_prev_in_span", "_first_in_span", "_carry"))
+
+
+def with_global_position(df: DataFrame, order: Sequence[str], out: str = "pos") -> DataFrame:
+    """Add ``out`` = 1-based position of each row in the total order ``order`` (ascending).
+
+    Rows are range-partitioned by ``order`` and checkpointed, so every row's
+    partition is fixed; rows are numbered within their partition, and each
+    partition's offset is the number of rows in the partitions before it.  The
+    offsets table has one row per partition, so broadcasting it is bounded by
+    the partition count, not the data.  ``order`` must be unique per row.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset", F.coalesce(F.sum("_size").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+                 .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
+                 .drop("_part", "_local", "_offset"))

@@ -8,10 +8,11 @@ point (Spark compares strings by UTF-8 bytes, which is code point order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.functions.dates import any_month, ticket_month
+from parkwatch.operators.keyed import with_global_position
 from parkwatch.schemas import ALERT_CODE
 
 # SQL over the current items (a view named ``current``) that states what
@@ -70,11 +71,10 @@ def count_by_violation(messages: DataFrame) -> DataFrame:
 def sort_counts(counts: DataFrame, key: str = "violationCode") -> DataFrame:
     """Counts ordered ascending by n then key, each with its 1-based position ``pos``.
 
-    The input has one row per distinct key (a code list, not the message
-    volume), so a single ordered window is the whole job.
+    Positions are computed across range partitions, so no single task has
+    to hold every key.
     """
-    w = Window.orderBy(F.col("n").asc(), F.col(key).asc())
-    return counts.withColumn("pos", F.row_number().over(w).cast("bigint"))
+    return with_global_position(counts, ["n", key], "pos").orderBy("pos")
 
 
 def top_by_count(counts: DataFrame, key: str) -> DataFrame:

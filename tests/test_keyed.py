@@ -19,3 +19,13 @@ def test_last_per_key_ignores_duplicates_and_partitioning(spark):
     doubled = df.unionByName(df).repartition(7)
     got = sorted(map(tuple, last_per_key(doubled, ["key"], ["seq"]).collect()))
     assert got == [("a", 3, "y"), ("b", 2, "z")]
+
+
+def test_global_position_matches_a_sorted_list(spark):
+    from parkwatch.operators.keyed import with_global_position
+
+    rows = [(f"k{i:03d}", (i * 7) % 13) for i in range(200)]
+    df = spark.createDataFrame(rows, "key string, n long").repartition(5)
+    got = {r.key: r.pos for r in with_global_position(df, ["n", "key"]).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert got == {k: i + 1 for i, (k, _) in enumerate(ordered)}
