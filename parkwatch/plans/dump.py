@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parkwatch.operators import dump as dp
+from parkwatch.plans.stored_table import summary_report_sql_over
 from parkwatch.sources.tables import read_table_dump
 
 
@@ -59,3 +60,12 @@ DUMP_TO_TABLE_SQL = _ATTRS_SQL + "SELECT * FROM accepted"
 
 DUMP_REJECTS_SQL = _ATTRS_SQL + """
 SELECT line_no, value FROM table_dump WHERE line_no NOT IN (SELECT line_no FROM accepted)"""
+
+RECOVER_TABLE_FROM_DUMP_SQL = _ATTRS_SQL + """
+SELECT line_no AS seq, CAST(NULL AS BIGINT) AS ingest_epoch, id, location, time, droneId, violationCode,
+       violationImageId, ttl
+FROM accepted QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no DESC) = 1"""
+
+DUMP_ALERTS_SQL = _ATTRS_SQL + "SELECT * FROM accepted WHERE violationCode = '666'"
+
+DUMP_SUMMARY_REPORT_SQL = summary_report_sql_over(RECOVER_TABLE_FROM_DUMP_SQL)

@@ -196,6 +196,11 @@ SELECT (SELECT count(*) FROM current)::BIGINT AS total_messages,
 
 SUMMARY_REPORT_SQL = _report_over(CURRENT_ITEMS_SQL)
 
+def summary_report_sql_over(current_sql: str) -> str:
+    """The five statistics (DuckDB SQL) over the rows of ``current_sql``."""
+    return _report_over(current_sql)
+
+
 SUMMARY_REPORT_AS_OF_SQL = _report_over(
     f"SELECT * FROM ({CURRENT_ITEMS_SQL}) WHERE ttl IS NULL OR ttl > {EXAMPLE_AS_OF}")
 
@@ -219,6 +224,15 @@ SELECT new.id AS id, new.location AS location, new.time AS time, new.droneId AS
        new.violationCode AS violationCode, new.violationImageId AS violationImageId, new.ttl AS ttl
 FROM ({CHANGE_FEED_SQL}) QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"""
 
+REPORT_LINES_SQL = f"""
+WITH r AS ({SUMMARY_REPORT_SQL})
+SELECT 1::BIGINT AS line_no, 'Count total :' || total_messages AS line FROM r
+UNION ALL SELECT 2, 'Count alerts: ' || alert_count FROM r
+UNION ALL SELECT 3, 'Drone of the month: ' || top_drone || ' with number of detections: ' || top_drone_count FROM r
+UNION ALL SELECT 4, 'Top month: ' || top_month || ' with number of infractions: ' || top_month_count FROM r
+UNION ALL SELECT 5, 'Top violation code: ' || top_violation || ' with number of detections: '
+                    || top_violation_count FROM r"""
+
 KEY_COLLISIONS_SQL = """
 SELECT id, writes, messages FROM (
   SELECT id, count(*)::BIGINT AS writes,

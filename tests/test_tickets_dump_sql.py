@@ -3,6 +3,8 @@
 import pytest
 
 from parkwatch.plans import dump as dump_jobs
+from parkwatch.plans import pipelines
+from parkwatch.plans import stored_table
 from parkwatch.plans import tickets as ticket_jobs
 
 from .sql_parity import assert_same_rows
@@ -15,6 +17,12 @@ JOBS = [
     (dump_jobs.scan_dump, dump_jobs.SCAN_DUMP_SQL),
     (dump_jobs.dump_to_table, dump_jobs.DUMP_TO_TABLE_SQL),
     (dump_jobs.dump_alert_lines, dump_jobs.DUMP_ALERT_LINES_SQL),
+    (pipelines.recover_table_from_dump, dump_jobs.RECOVER_TABLE_FROM_DUMP_SQL),
+    (pipelines.dump_alerts, dump_jobs.DUMP_ALERTS_SQL),
+    (pipelines.dump_summary_report, dump_jobs.DUMP_SUMMARY_REPORT_SQL),
+    (pipelines.write_message_table, stored_table.LATEST_BY_KEY_SQL),
+    (pipelines.compact_message_table, stored_table.LATEST_BY_KEY_SQL),
+    (pipelines.report_lines, stored_table.REPORT_LINES_SQL),
 ]
 
 
