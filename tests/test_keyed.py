@@ -29,3 +29,15 @@ def test_global_position_matches_a_sorted_list(spark):
     got = {r.key: r.pos for r in with_global_position(df, ["n", "key"]).collect()}
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     assert got == {k: i + 1 for i, (k, _) in enumerate(ordered)}
+
+
+def test_join_small_gives_the_same_rows_above_and_below_the_bound(spark):
+    from parkwatch.operators.joins import join_small
+
+    big = spark.createDataFrame([(i % 7, i) for i in range(100)], "k long, v long")
+    small = spark.createDataFrame([(k, f"name{k}") for k in range(5)], "k long, name string")
+    broadcast = join_small(big, small, "k", "left", max_rows=10)
+    shuffled = join_small(big, small, "k", "left", max_rows=2)
+    assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert shuffled.count() == 100
