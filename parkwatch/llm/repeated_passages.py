@@ -37,6 +37,7 @@ ANCHOR = 16
 SPAN = LENGTH - ANCHOR + 1    # anchors inside one string, and most strings in one piece
 BLOCK_BYTES = 4_000_000
 BUCKET_BYTES = 3_000_000      # text per bucket of anchors, about
+COLLECTION_BYTES = 100_000    # text that is sorted together, about: it fits in a processor's cache
 SLICE = 1 << 19
 EDGE = 0xFF                   # no byte of UTF-8
 NO_ID = np.iinfo(np.int64).max
@@ -80,6 +81,16 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def _codes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``ANCHOR`` bytes from each position on."""
+    word = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,)).copy()
+    code = word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    code ^= code >> np.uint64(29)
+    code *= np.uint64(0xBF58476D1CE4E5B9)
+    code ^= code >> np.uint64(32)
+    return code
+
+
 def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of strings and anchor of every piece of the documents that end at ``ends``.
 
@@ -95,11 +106,7 @@ def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     found = []
     for at in range(0, len(data), SLICE):
         size = min(SLICE, len(data) - at)
-        word = np.ndarray((size + LENGTH - 8,), "<u8", padded[at:at + size + LENGTH], 0, (1,)).copy()
-        code = word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-        code ^= code >> np.uint64(29)
-        code *= np.uint64(0xBF58476D1CE4E5B9)
-        code ^= code >> np.uint64(32)
+        code = _codes(padded[at:at + size + LENGTH - 1])
         width = 1
         while 2 * width <= SPAN:
             code = np.minimum(code[:-width], code[width:])
@@ -239,6 +246,21 @@ def first_document(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np
     return first, starts
 
 
+def collections(texts: list[bytes]) -> list[np.ndarray]:
+    """Numbers of the pieces to be sorted together: all with one anchor are in one collection.
+
+    A piece's anchor is the smallest hash in it.
+    """
+    size = np.array([len(t) for t in texts])
+    ends = np.cumsum(size)
+    code = np.append(_codes(np.frombuffer(b"".join(texts), np.uint8)), np.zeros(ANCHOR, np.uint64))
+    anchor = np.minimum.reduceat(code, np.stack([ends - size, ends - ANCHOR + 1], axis=1).ravel())[::2]
+    order = np.argsort(anchor, kind="stable")
+    new = np.flatnonzero(np.diff(anchor[order])) + 1
+    share = np.cumsum(size[order]) // COLLECTION_BYTES
+    return np.split(order, new[np.flatnonzero(np.diff(share[new])) + 1])
+
+
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """For the pieces of one bucket, by block: stretches of strings that a smaller document has too."""
     counts = [np.frombuffer(x, np.uint8).astype(np.int64) for x in rows["counts"]]
@@ -251,8 +273,14 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
                         for a, b in zip((stops - count - LENGTH + 1).tolist(), stops.tolist())), np.int64, len(count))
     least = np.full(len(names), NO_ID)
     np.minimum.at(least, name, doc)
-    first, starts = first_document(list(names), least)
-    gone = first[_spread(starts[name].astype(np.int64), count)] < np.repeat(doc, count)
+    texts, parts, done = list(names), [], 0
+    starts = np.zeros(len(texts), np.int64)
+    for some in collections(texts):
+        part, start_of = first_document([texts[i] for i in some], least[some])
+        starts[some] = start_of + done
+        parts.append(part)
+        done += len(part)
+    gone = np.concatenate(parts)[_spread(starts[name], count)] < np.repeat(doc, count)
     piece = np.repeat(np.arange(len(count)), count)
     place = _spread(start, count)
     turn = np.append(True, (gone[1:] != gone[:-1]) | (piece[1:] != piece[:-1]))
