@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # One cell: a quoted cell ("..." with "" inside) or anything up to the next comma.
 # The look-behind anchors each cell at the line start or right after a comma.
-CELL_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+CELL_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def strip_line_end(line: Column) -> Column:

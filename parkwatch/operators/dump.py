@@ -16,7 +16,7 @@ from parkwatch.operators.rows import select_where
 from parkwatch.schemas import ALERT_CODE, MESSAGE_FIELDS, STORED_COLUMNS
 
 # One attribute: name, type letter S or N, one space, the shortest value up to ",}".
-ATTRIBUTE_PATTERN = r"(\w+)=\{([SN]): (.*?),\}"
+ATTRIBUTE_PATTERN = r"(?s)(\w+)=\{([SN]): (.*?),\}"
 
 REQUIRED_ATTRIBUTES = ("id", "droneId", "location", "time")
 

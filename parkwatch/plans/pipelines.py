@@ -39,8 +39,8 @@ def store_stream(spark: SparkSession, envelopes: DataFrame, run: str, paired: bo
     Returns the message table as written (all writes, not yet resolved).
     """
     decoded = msg.with_decoded(msg.distinct_records(envelopes))
-    msg.stored_or_rejected(decoded, paired=paired).write.partitionBy("output").parquet(f"{run}/records")
-    return sink.read_message_table(spark, f"{run}/records/output=message_table")
+    written = sink.write_outputs(msg.stored_or_rejected(decoded, paired=paired), f"{run}/records")
+    return written.where("output = 'message_table'").select(*STORED_COLUMNS)
 
 
 def _report_of(writes: DataFrame, tie_break: tuple[str, ...] = ()) -> DataFrame:
@@ -103,30 +103,29 @@ def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- tickets -------------------------------------------------------------------
 
 def _backfill(spark: SparkSession, tables_dir: str, run: str, legacy: bool = False,
-              load_epoch: int = DEFAULT_LOAD_EPOCH) -> str:
-    """Send the archive: one job writes the kept records and the rejected lines; returns the records folder.
+              load_epoch: int = DEFAULT_LOAD_EPOCH) -> DataFrame:
+    """Send the archive: one job writes the kept records and the rejected lines; returns the records.
 
     ``{run}/backfill/output=records`` is a stream folder of envelope records;
     ``{run}/backfill/output=rejects`` holds the rejected lines with reasons.
     """
     lines = read_ticket_lines(spark, tables_dir)
     sink.append_table(tk.ticket_file_rejects(lines), f"{run}/file_rejects")
-    tk.backfill_split(lines, load_epoch, legacy=legacy).write.partitionBy("output").parquet(f"{run}/backfill")
-    return f"{run}/backfill/output=records"
+    written = sink.write_outputs(tk.backfill_split(lines, load_epoch, legacy=legacy), f"{run}/backfill")
+    return written.where("output = 'records'")
 
 
 def backfill_tickets(spark: SparkSession, tables_dir: str,
                      load_epoch: int = DEFAULT_LOAD_EPOCH) -> DataFrame:
     """Load the ticket CSV files into the message stream folder, one envelope record per kept ticket."""
     run = new_run_dir(spark, "backfill_tickets")
-    stream = _backfill(spark, tables_dir, run, load_epoch=load_epoch)
-    return spark.read.parquet(stream).select("file_id", "line_no", "seq", "ingest_epoch", "value")
+    return _backfill(spark, tables_dir, run, load_epoch=load_epoch).select("file_id", "line_no", "seq", "ingest_epoch", "value")
 
 
 def legacy_backfill_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy loader: ticket records to the Kafka topic without keys, one constant drone id."""
     run = new_run_dir(spark, "legacy_backfill_topic")
-    records = spark.read.parquet(_backfill(spark, tables_dir, run, legacy=True)).select(
+    records = _backfill(spark, tables_dir, run, legacy=True).select(
         "file_id", "line_no", F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"))
     write_topic(records, LEGACY_TOPIC, folder=f"{run}/topics")
@@ -140,11 +139,10 @@ def ticket_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolve to the later line.
     """
     run = new_run_dir(spark, "ticket_history_report")
-    records = spark.read.parquet(_backfill(spark, tables_dir, run))
+    records = _backfill(spark, tables_dir, run)
     decoded = msg.with_decoded(records.select("file_id", "line_no", "seq", "ingest_epoch", "value"))
     split = msg.stored_or_rejected(decoded, keep=("file_id", "line_no"))
-    split.write.partitionBy("output").parquet(f"{run}/records")
-    stored = spark.read.parquet(f"{run}/records/output=message_table").select(
+    stored = sink.write_outputs(split, f"{run}/records").where("output = 'message_table'").select(
         *STORED_COLUMNS, "file_id", "line_no")
     return _report_of(stored, tie_break=("file_id", "line_no"))
 
@@ -185,8 +183,8 @@ def publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _split_dump(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
     """Parse the dump once: items and rejected lines in one write; returns the items."""
-    dp.dump_split(read_table_dump(spark, tables_dir)).write.partitionBy("output").parquet(f"{run}/dump")
-    return spark.read.parquet(f"{run}/dump/output=items").select(*dp.DUMP_ITEM_COLUMNS)
+    written = sink.write_outputs(dp.dump_split(read_table_dump(spark, tables_dir)), f"{run}/dump")
+    return written.where("output = 'items'").select(*dp.DUMP_ITEM_COLUMNS)
 
 
 def _recover(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
@@ -218,8 +216,8 @@ def dump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid topic messages; tombstones, non-UTF-8 values and bad JSON are quarantined in the same write."""
     run = new_run_dir(spark, "decode_topic_records")
-    tp.topic_split(read_topic_records(spark, tables_dir)).write.partitionBy("output").parquet(f"{run}/records")
-    return spark.read.parquet(f"{run}/records/output=messages").select(
+    written = sink.write_outputs(tp.topic_split(read_topic_records(spark, tables_dir)), f"{run}/records")
+    return written.where("output = 'messages'").select(
         "partition", "offset", "ingest_epoch", "location", "time", "droneId", "violationCode", "violationImageId")
 
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Rows printed per batch; the console is for a person, not for whole tables.
-DEFAULT_ROWS = 20
 
+def print_rows(rows: DataFrame) -> None:
+    """Print every row, tab-separated; the driver holds one partition at a time."""
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
-def console_sink(rows: DataFrame, num_rows: int = DEFAULT_ROWS, checkpoint: str | None = None):
-    """Print rows: a batch DataFrame is shown once, a stream prints each micro-batch.
+
+def console_sink(rows: DataFrame, checkpoint: str | None = None):
+    """Print rows: a batch DataFrame once, a stream with each micro-batch.
 
     Returns the started streaming query for a stream, else the rows.
     """
     if rows.isStreaming:
-        writer = (rows.writeStream.format("console").outputMode("append")
-                      .option("numRows", num_rows).option("truncate", False))
+        writer = rows.writeStream.foreachBatch(lambda batch, _: print_rows(batch))
         if checkpoint:
             writer = writer.option("checkpointLocation", checkpoint)
         return writer.start()
-    rows.show(num_rows, truncate=False)
+    print_rows(rows)
     return rows

@@ -44,3 +44,13 @@ def compact_message_table(spark: SparkSession, source: str, target: str) -> Data
 def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row."""
     lines.select(column).write.mode("errorifexists").text(path)
+
+
+def write_outputs(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows partitioned by their ``output`` column in one job, and read them back.
+
+    Select one with a filter on ``output``: the scan reads only its folder, and
+    an output that got no rows is simply empty.
+    """
+    rows.write.partitionBy("output").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -32,7 +32,7 @@ from parkwatch.operators.keyed import last_per_key, with_previous
 from parkwatch.operators.table import item_image
 from parkwatch.schemas import ALERT_CODE, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_COLUMNS, STORED_ROW
 from parkwatch.session import ship_package
-from parkwatch.sinks.console import DEFAULT_ROWS
+from parkwatch.sinks.console import print_rows
 from parkwatch.streaming.runner import read_state_before, start, write_batch
 
 # Called on executors with the rows (id, seq, body) of one partition of a batch.
@@ -171,7 +171,7 @@ def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, pair
 
 
 def run_topic_alert_consumer(topic_records: DataFrame, out: str, checkpoint: str,
-                             code: str = LEGACY_ALERT_CODE, print_rows: int = DEFAULT_ROWS,
+                             code: str = LEGACY_ALERT_CODE, show: bool = True,
                              **start_args) -> StreamingQuery:
     """Legacy alerter: decode topic records, alert on ``code``, print alerts; rejects quarantined."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -181,8 +181,8 @@ def run_topic_alert_consumer(topic_records: DataFrame, out: str, checkpoint: str
         alerts = msg.with_alert_body(msg.filter_alerts(valid, code)).select("partition", "offset", "body")
         write_batch(alerts, f"{out}/alerts", batch_id)
         batch.unpersist()
-        if print_rows:
-            batch.sparkSession.read.parquet(f"{out}/alerts/batch_id={batch_id}").show(print_rows, truncate=False)
+        if show:
+            print_rows(batch.sparkSession.read.parquet(f"{out}/alerts/batch_id={batch_id}"))
 
     return start(topic_records.writeStream.foreachBatch(deliver), checkpoint, **start_args)
 

@@ -11,6 +11,7 @@ the same key so that the service drops repeats.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from parkwatch.streaming.runner import path_exists
+
 _LOG_SCHEMA = pa.schema([("id", pa.string()), ("seq", pa.int64()), ("body", pa.string())])
 
 
@@ -38,7 +41,7 @@ class LogNotifier:
         batch.sort(key=lambda r: (r[1], r[0]))
         # The file name depends only on the delivered keys, so a retry rewrites the same file.
         digest = hashlib.sha1(repr([(r[0], r[1]) for r in batch]).encode("utf-8")).hexdigest()
-        fs, root = pafs.FileSystem.from_uri(self.folder) if "://" in self.folder else (
+        fs, root = pafs.FileSystem.from_uri(self.folder) if re.match(r"\w+:/", self.folder) else (
             pafs.LocalFileSystem(), self.folder)
         fs.create_dir(root, recursive=True)
         table = pa.Table.from_pylist([{"id": i, "seq": s, "body": b} for i, s, b in batch], schema=_LOG_SCHEMA)
@@ -46,5 +49,11 @@ class LogNotifier:
 
 
 def read_notification_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered notifications, one row per (id, seq)."""
-    return spark.read.parquet(folder).select("id", "seq", "body")
+    """Delivered notifications, one row per (id, seq), however a retried batch was partitioned.
+
+    A log that nothing was delivered to has no rows.
+    """
+    schema = "id string, seq long, body string"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).dropDuplicates(["id", "seq"])

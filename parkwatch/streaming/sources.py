@@ -50,7 +50,9 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     if fmt == "kafka":
         raw = (spark.readStream.format("kafka").option("subscribe", source)
                     .option("startingOffsets", starting).options(**options).load())
-        return raw.select(F.col("offset").alias("seq"),
+        # Offsets repeat between partitions; with the partition below them they identify a record.
+        seq = F.shiftleft("offset", 16) + F.col("partition")
+        return raw.select(seq.alias("seq"),
                           F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
                           F.col("key").cast("string").alias("partition_key"),
                           F.col("value").cast("string").alias("value"))
