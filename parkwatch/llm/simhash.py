@@ -6,8 +6,7 @@ leaves a pair as soon as the count exceeds the allowed distance.
 
 To spread the join, fingerprints are grouped by shared bits: if at most three
 bits differ, one of four blocks of bits is equal.  Groups that are still large
-are divided again by the same rule over their free bits, so no link is lost and
-no group is large.  Each group returns a spanning forest of its links, not all
+are divided again by the same rule over their free bits, so no link is lost.  Each group returns a spanning forest of its links, not all
 of its pairs.
 """
 
@@ -26,7 +25,8 @@ from parkwatch.llm.common import prepare, stored
 from parkwatch.llm.components import connected_components
 
 BITS = 64
-GROUP_ROWS = 2000      # larger groups are divided further
+GROUP_ROWS = 2000      # larger groups are divided further,
+DIVISIONS = 3          # so many times at most; what is larger then is joined as it is
 CHUNK_ROWS = 50_000    # fingerprints joined at once within a task
 PAIRS_AT_ONCE = 1 << 19
 SHINGLES_AT_ONCE = 1 << 16
@@ -188,8 +188,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     codes = stored(marked.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("rep")), "codes")
     masks = {0: _divide(0, distance + 1)}
     keyed, groups = codes.withColumn("mask", F.lit(0).cast("long")), []
-    while True:
+    for division in range(DIVISIONS + 1):
         keyed = _keyed(keyed, masks)
+        if division == DIVISIONS:
+            groups.append(keyed)
+            break
         large = stored(keyed.groupBy("mask", "shared").count().where(F.col("count") > GROUP_ROWS)
                        .select("mask", "shared"), "large-groups")
         if large.isEmpty():
