@@ -154,6 +154,9 @@ def _links(distance: int):
             mask, shared = rows["mask"].to_numpy(), rows["shared"].to_numpy()
             order = np.lexsort((code, shared, mask))
             code, mask, shared, rep = code[order], mask[order], shared[order], rows["rep"].to_numpy()[order]
+            # Different divisions can lead to the same shared bits, and a code there twice.
+            once = np.append(True, (np.diff(mask) != 0) | (np.diff(shared) != 0) | (code[1:] != code[:-1]))
+            code, mask, shared, rep = code[once], mask[once], shared[once], rep[once]
             new = np.flatnonzero((np.diff(mask) != 0) | (np.diff(shared) != 0)) + 1
             root = trie_join(code, np.concatenate([[0], new, [len(code)]]), distance)
             linked = np.flatnonzero(root != np.arange(len(root)))
