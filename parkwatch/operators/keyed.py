@@ -45,15 +45,16 @@ def with_previous(df: DataFrame, key: str, order: str, value: str, out: str,
     d = df.withColumn("_span", F.floor(F.col(order) / F.lit(span)))
     w = Window.partitionBy(key, "_span").orderBy(order)
     d = (d.withColumn("_prev_in_span", F.lag(value).over(w))
-          .withColumn("_first_in_span", F.row_number().over(w) == 1))
-    # Last value of each (key, span); one row per span, so the carry window is small.
-    ends = d.groupBy(key, "_span").agg(F.max_by(value, order).alias("_span_last"))
+          .withColumn("_first_in_span", F.row_number().over(w) == 1)
+          .withColumn("_last_in_span", F.lead(order).over(w).isNull()))
+    # The last row of each (key, span), taken from the same shuffle; only keys with several spans carry a value.
+    ends = d.where(F.col("_last_in_span")).select(key, "_span", F.col(value).alias("_span_last"))
     carry = (ends.withColumn("_carry", F.lag("_span_last").over(Window.partitionBy(key).orderBy("_span")))
-                 .select(key, "_span", "_carry"))
+                 .where(F.col("_carry").isNotNull()).select(key, "_span", "_carry"))
     d = d.join(carry, [key, "_span"], "left")
     return (d.withColumn(out, F.when(F.col("_first_in_span"), F.col("_carry"))
                                .otherwise(F.col("_prev_in_span")))
-             .drop("_span", "_prev_in_span", "_first_in_span", "_carry"))
+             .drop("_span", "_prev_in_span", "_first_in_span", "_last_in_span", "_carry"))
 
 
 def with_global_position(df: DataFrame, order: Sequence[str], out: str = "pos") -> DataFrame:

@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkwatch.operators.table import latest_by_key
-from parkwatch.schemas import ALERT_CODE, STORED_COLUMNS
+from parkwatch.schemas import ALERT_CODE
 from parkwatch.session import new_run_dir, use_rocksdb_state
-from parkwatch.sinks.tables import read_message_table
+from parkwatch.sinks.tables import compact_message_table, read_message_table
 from parkwatch.sources.tables import table_path
 from parkwatch.streaming import consumers
 from parkwatch.streaming.notify import LogNotifier, read_notification_log
@@ -70,13 +69,17 @@ def stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current table maintained from the stream: one row per id, the write with the largest seq."""
+    """The current table maintained from the stream: one row per id, the write with the largest seq.
+
+    The consumer appends the items each batch changed; once it has caught up
+    they are compacted into a table with one row per id.
+    """
     run = _prepare(spark, "stream_upsert_table")
     upsert = consumers.run_upsert_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint")
     rejects = consumers.run_reject_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint_rejects")
     upsert.awaitTermination()
     rejects.awaitTermination()
-    return latest_by_key(spark.read.parquet(f"{run}/current").select(*STORED_COLUMNS))
+    return compact_message_table(spark, f"{run}/current", f"{run}/message_table")
 
 
 def stream_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,9 +89,8 @@ def stream_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     table and emits their changes.
     """
     run = _prepare(spark, "stream_change_feed")
-    consumers.run_change_feed_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint",
-                                       store=True).awaitTermination()
-    return spark.read.parquet(f"{run}/changes").select("id", "seq", "op", "old", "new")
+    consumers.run_change_feed_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint").awaitTermination()
+    return consumers.read_changes(spark.read.parquet(f"{run}/changes"))
 
 
 def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,15 +7,16 @@
   message table, with key and expiry;
 * ``run_upsert_consumer``  keeps the current item per id in Spark's state
   store and appends each batch's changed items;
-* ``run_change_feed_consumer`` compares each batch's writes with the last
-  applied write per id (a table written by earlier batches, compacted into
-  snapshots) and emits INSERT/MODIFY rows; it can store the writes as well.
+* ``run_change_feed_consumer`` stores the writes as well and emits an
+  INSERT/MODIFY row for each write that changes its item, in whatever order
+  the writes arrive.
 
 No consumer interprets the message time, so there is no event-time
 watermark: years-old tickets flow like live messages.  Re-delivered records
-are dropped by seq with keyed state; invalid records go to a rejects table
-with a reason.  Every output is written per micro-batch to a folder named by
-the batch id, so a retried batch replaces its own output.
+count once: the alerter keeps the seq of alerts and rejects as keyed state, and
+the storing consumers look in the table they wrote.  Invalid records go to a
+rejects table with a reason.  Every output is written per micro-batch to a
+folder named by the batch id, so a retried batch replaces its own output.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 from parkwatch.operators import messages as msg
 from parkwatch.operators import topic as tp
 from parkwatch.operators.keyed import last_per_key, with_previous
+from parkwatch.operators.rows import select_where
 from parkwatch.operators.table import item_image
-from parkwatch.schemas import ALERT_CODE, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_COLUMNS, STORED_ROW
+from parkwatch.schemas import ALERT_CODE, ITEM_FIELDS, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_COLUMNS
 from parkwatch.session import ship_package
 from parkwatch.sinks.console import print_rows
-from parkwatch.streaming.runner import read_state_before, start, write_batch
+from parkwatch.streaming.runner import start, write_batch
+from parkwatch.streaming.written import MERGE_EVERY, append_new, id_part, seq_part
 
 # Called on executors with the rows (id, seq, body) of one partition of a batch.
 Notifier = Callable[[Iterable[Row]], None]
@@ -50,9 +53,13 @@ def run_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str
                        **start_args) -> StreamingQuery:
     """Raise alerts from a record stream into ``out``/alerts; rejects into ``out``/rejects.
 
-    ``dedup_horizon`` bounds the re-delivery state (see ``distinct_records``).
+    Only alerts and rejects, a few percent of the stream, enter the state that
+    recognises re-deliveries; ``dedup_horizon`` bounds it (see ``distinct_records``).
     """
-    decoded = msg.with_decoded(msg.distinct_records(records, dedup_horizon))
+    kept = select_where(msg.with_decoded(records),
+                        F.col("_msg.reason").isNotNull() | (F.col("_msg.violationCode") == F.lit(code)),
+                        *[F.col(c) for c in ("seq", "ingest_epoch", "value", "_msg")])
+    decoded = msg.distinct_records(kept, dedup_horizon)
     if notifier is not None:
         ship_package(records.sparkSession)
 
@@ -68,27 +75,30 @@ def run_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str
     return start(decoded.writeStream.foreachBatch(deliver), checkpoint, **start_args)
 
 
+def _store_rejects(decoded: DataFrame, out: str, batch_id: int, merge_every: int = MERGE_EVERY) -> None:
+    append_new(msg.rejected_records(decoded), f"{out}/rejects", batch_id, seq_part(), merge_every=merge_every)
+
+
 def run_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                         dedup_horizon: str | None = None, **start_args) -> StreamingQuery:
+                         merge_every: int = MERGE_EVERY, **start_args) -> StreamingQuery:
     """Store every valid message as a write in ``out``/message_table; rejects into ``out``/rejects.
 
-    ``dedup_horizon`` bounds the re-delivery state (see ``distinct_records``).
+    Re-deliveries are recognised however late they come, by the stored seqs of
+    the ranges that a batch touches.
     """
-    decoded = msg.with_decoded(msg.distinct_records(records, dedup_horizon))
-
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(msg.rejected_records(batch), f"{out}/rejects", batch_id)
-        write_batch(msg.to_stored_writes(msg.valid_messages(batch), paired=paired),
-                    f"{out}/message_table", batch_id)
+        _store_rejects(batch, out, batch_id, merge_every)
+        append_new(msg.to_stored_writes(msg.valid_messages(batch), paired=paired),
+                   f"{out}/message_table", batch_id, seq_part(), merge_every=merge_every)
         batch.unpersist()
 
-    return start(decoded.writeStream.foreachBatch(store), checkpoint, **start_args)
+    return start(msg.with_decoded(records).writeStream.foreachBatch(store), checkpoint, **start_args)
 
 
 def run_reject_consumer(records: DataFrame, out: str, checkpoint: str, **start_args) -> StreamingQuery:
     """Quarantine invalid records (one per seq) into ``out``/rejects."""
-    rejects = msg.rejected_records(msg.with_decoded(msg.distinct_records(records)))
+    rejects = msg.distinct_records(msg.rejected_records(msg.with_decoded(records)))
     return start(rejects.writeStream.foreachBatch(
         lambda b, i: write_batch(b, f"{out}/rejects", i)), checkpoint, **start_args)
 
@@ -108,66 +118,52 @@ def run_upsert_consumer(records: DataFrame, out: str, checkpoint: str, paired: b
         lambda b, i: write_batch(b, f"{out}/current", i)), checkpoint, **start_args)
 
 
-def _batch_changes(writes: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Change rows of one batch's writes, and each id's last applied write after the batch.
+def _changes_around(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Changes made by ``fresh`` writes, and the changes that now differ for the writes right after them.
 
-    ``before`` holds each id's last applied write from earlier batches.
-    Writes at or below that seq are re-deliveries and are skipped; the first
-    new write of an id is compared with it, later ones with their predecessor
-    in the batch.
+    A late write becomes the predecessor of a write whose change was already
+    emitted.  That change is emitted again with its new old image, or with a
+    NULL ``op`` if the two images are equal and it is no change any more.
     """
-    images = writes.select("id", "seq", "ingest_epoch", item_image().alias("new")).dropDuplicates(["seq"])
-    known = before.select("id", F.col("seq").alias("_last_seq"), item_image().alias("_last"))
-    fresh = images.join(known, "id", "left").where(
-        F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq")))
-    with_old = with_previous(fresh, "id", "seq", "new", "_prev")
-    with_old = with_old.withColumn("old", F.coalesce(F.col("_prev"), F.col("_last")))
-    changed = with_old.where(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("new")))
-    changes = changed.select(
-        "id", "seq",
-        F.when(F.col("old").isNull(), F.lit("INSERT")).otherwise(F.lit("MODIFY")).alias("op"),
-        F.col("old").cast(ITEM_IMAGE), F.col("new").cast(ITEM_IMAGE))
-    applied = last_per_key(fresh, ["id"], ["seq"]).select("seq", "ingest_epoch", "new.*")
-    return changes, applied
+    known = earlier.join(fresh.select("id").distinct(), "id", "left_semi")
+    writes = known.select("id", "seq", F.struct(item_image().alias("image"), F.lit(False).alias("fresh")).alias("now"))
+    writes = writes.unionAll(fresh.select(
+        "id", "seq", F.struct(item_image().alias("image"), F.lit(True).alias("fresh")).alias("now")))
+    pairs = with_previous(writes, "id", "seq", "now", "before")
+    op = (F.when(F.col("before").isNull(), F.lit("INSERT"))
+           .when(~F.col("before.image").eqNullSafe(F.col("now.image")), F.lit("MODIFY")))
+    emitted = (F.col("now.fresh") & op.isNotNull()) | (~F.col("now.fresh") & F.coalesce("before.fresh", F.lit(False)))
+    return pairs.where(emitted).select("id", "seq", op.alias("op"), F.col("before.image").cast(ITEM_IMAGE).alias("old"),
+                                       F.col("now.image").cast(ITEM_IMAGE).alias("new"))
 
 
 def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                             store: bool = False, snapshot_every: int = 20,
-                             **start_args) -> StreamingQuery:
-    """Emit the message table's change stream into ``out``/changes while records arrive.
-
-    With ``store`` the same consumer also writes each batch's valid records to
-    ``out``/message_table and the invalid ones to ``out``/rejects, as the
-    storage consumer does, so the stream is decoded once for both.
-
-    Per id the consumer keeps its last applied write in ``out``/last_write:
-    one folder per batch, plus a compacted snapshot every ``snapshot_every``
-    batches, so a batch reads the newest snapshot and the few batch folders
-    after it.  A batch reads only what earlier batch ids wrote, which keeps a
-    retried batch idempotent.  The stream is read in seq order, as the stream
-    assigns it; a write older than its id's last applied write is taken for a
-    re-delivery.
+                             merge_every: int = MERGE_EVERY, **start_args) -> StreamingQuery:
+    """Store the stream and emit the message table's change stream into ``out``/changes.
+
+    Writes go to ``out``/message_table and invalid records to ``out``/rejects,
+    as the storage consumer does, so the stream is decoded once for both.  The
+    table is kept in buckets of the id; a batch compares its writes with the
+    stored writes of the same ids.  Records may arrive in any order and again:
+    read the result with ``read_changes``, which takes the newest version of
+    each change.
     """
-    decoded = msg.with_decoded(msg.distinct_records(records) if store else records)
-    state_dir = f"{out}/last_write"
-
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        writes = msg.to_stored_writes(msg.valid_messages(batch), paired=paired)
-        if store:
-            write_batch(msg.rejected_records(batch), f"{out}/rejects", batch_id)
-            write_batch(writes, f"{out}/message_table", batch_id)
-        current = last_per_key(read_state_before(spark, state_dir, batch_id, STORED_ROW), ["id"], ["seq"])
-        changes, applied = _batch_changes(writes, current)
-        write_batch(changes, f"{out}/changes", batch_id)
-        write_batch(applied.select(*STORED_COLUMNS), f"{state_dir}/batches", batch_id)
+        _store_rejects(batch, out, batch_id, merge_every)
+        fresh, earlier = append_new(
+            msg.to_stored_writes(msg.valid_messages(batch), paired=paired), f"{out}/message_table", batch_id,
+            id_part(), key=("id", "seq"), lookup=("seq", *ITEM_FIELDS), merge_every=merge_every)
+        write_batch(_changes_around(fresh, earlier), f"{out}/changes", batch_id)
         batch.unpersist()
-        if (batch_id + 1) % snapshot_every == 0:
-            state = last_per_key(read_state_before(spark, state_dir, batch_id + 1, STORED_ROW), ["id"], ["seq"])
-            state.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={batch_id}")
 
-    return start(decoded.writeStream.foreachBatch(emit), checkpoint, **start_args)
+    return start(msg.with_decoded(records).writeStream.foreachBatch(emit), checkpoint, **start_args)
+
+
+def read_changes(changes: DataFrame) -> DataFrame:
+    """The change stream in its newest version: id, seq, op, old, new, one row per change."""
+    newest = last_per_key(changes, ["id", "seq"], ["batch_id"])
+    return newest.where(F.col("op").isNotNull()).select("id", "seq", "op", "old", "new")
 
 
 def run_topic_alert_consumer(topic_records: DataFrame, out: str, checkpoint: str,

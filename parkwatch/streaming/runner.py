@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -42,14 +40,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_batches_before(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Rows that earlier micro-batches wrote to ``table`` (a retried batch never sees its own output)."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
-    return (spark.read.parquet(table).where(F.col("batch_id") < batch_id)
-                 .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "batch_id"))
-
-
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
     """Integer values of ``column=<n>`` sub-folders of ``folder`` (an empty list if it does not exist)."""
     if not path_exists(spark, folder):
@@ -63,19 +53,3 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]
         if status.isDirectory() and name.startswith(f"{column}="):
             values.append(int(name.split("=", 1)[1]))
     return sorted(values)
-
-
-def read_state_before(spark: SparkSession, state_dir: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Rows recorded by batches before ``batch_id``: the newest snapshot before it plus later batch folders.
-
-    Snapshots are written by ``write_state_snapshot``; without one this reads
-    every earlier batch folder.
-    """
-    snapshots = [u for u in partition_values(spark, f"{state_dir}/snapshots", "upto") if u < batch_id]
-    start = snapshots[-1] if snapshots else -1
-    recent = read_batches_before(spark, f"{state_dir}/batches", batch_id, schema).where(F.col("batch_id") > start) \
-        if path_exists(spark, f"{state_dir}/batches") else spark.createDataFrame([], schema)
-    if not snapshots:
-        return recent.select(*schema.fieldNames())
-    base = spark.read.schema(schema).parquet(f"{state_dir}/snapshots/upto={start}")
-    return base.unionByName(recent.select(*schema.fieldNames()))

@@ -1,0 +1,76 @@
+"""Tables that micro-batches append to, and can look their own rows up in.
+
+Each batch writes one folder, ``<table>/batch_id=<n>/part=<p>``, where ``part``
+is a range of ``seq`` or a bucket of ``id``.  A later batch that needs to know
+what is already stored reads only the parts its own rows fall in, so its cost
+follows the batch, not the table, and no streaming state grows with every
+record.  Every ``MERGE_EVERY`` batches their rows are also written together to
+``<table>_merged``, which keeps the number of files a lookup opens small.
+
+A batch looks only at what smaller batch ids wrote.  A retried batch therefore
+finds the same rows as before and replaces its own folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from parkwatch.streaming.runner import batch_folder, partition_values
+
+MERGE_EVERY = 60
+SEQS_PER_PART = 1 << 24
+ID_BUCKETS = 64
+
+
+def seq_part() -> Column:
+    """Part of a row by its place in the stream: new records fall in the newest parts."""
+    return F.floor(F.col("seq") / F.lit(SEQS_PER_PART))
+
+
+def id_part() -> Column:
+    """Part of a row by its storage key: all writes of an item share it."""
+    return F.pmod(F.hash("id"), F.lit(ID_BUCKETS)).cast("long")
+
+
+def _read(rows: DataFrame, table: str, batches: list[int], columns: tuple[str, ...]) -> DataFrame:
+    schema = StructType([rows.schema[c] for c in (*columns, "part")])
+    return (rows.sparkSession.read.schema(schema).option("basePath", table)
+                .parquet(*[batch_folder(table, b) for b in batches]).select(*columns, "part"))
+
+
+def earlier_rows(rows: DataFrame, table: str, batch_id: int, columns: tuple[str, ...]) -> DataFrame:
+    """``columns`` of what batches before ``batch_id`` wrote to the parts that ``rows`` fall in."""
+    found = rows.where(F.lit(False)).select(*columns)
+    if batch_id == 0:
+        return found
+    parts = [r["part"] for r in rows.select("part").distinct().collect()]
+    merged = [b for b in partition_values(rows.sparkSession, f"{table}_merged", "batch_id") if b < batch_id]
+    recent = list(range(merged[-1] + 1 if merged else 0, batch_id))
+    for folder, batches in ((f"{table}_merged", merged), (table, recent)):
+        if batches:
+            stored = _read(rows, folder, batches, columns)
+            found = found.unionAll(stored.where(F.col("part").isin(parts)).select(*columns))
+    return found
+
+
+def append_new(rows: DataFrame, table: str, batch_id: int, part: Column, key: tuple[str, ...] = ("seq",),
+               lookup: tuple[str, ...] = ("seq",), merge_every: int = MERGE_EVERY) -> tuple[DataFrame, DataFrame]:
+    """Append the rows of one batch that no earlier batch wrote.
+
+    Re-delivered records are identical rows, so copies within the batch
+    collapse and copies of stored rows are recognised by ``key``.  Returns the
+    rows written, and the ``lookup`` columns of the earlier rows in their parts.
+    """
+    rows = rows.withColumn("part", part).distinct()
+    earlier = earlier_rows(rows, table, batch_id, lookup)
+    fresh = rows.join(earlier.select(*key), list(key), "left_anti").select(rows.columns)
+    fresh.write.mode("overwrite").partitionBy("part").parquet(batch_folder(table, batch_id))
+    if (batch_id + 1) % merge_every == 0:
+        merged = [b for b in partition_values(rows.sparkSession, f"{table}_merged", "batch_id") if b < batch_id]
+        batches = list(range(merged[-1] + 1 if merged else 0, batch_id + 1))
+        (_read(rows, table, batches, lookup).hint("rebalance", "part")
+            .write.mode("overwrite").partitionBy("part").parquet(batch_folder(f"{table}_merged", batch_id)))
+    written = _read(rows, table, [batch_id], tuple(c for c in rows.columns if c != "part"))
+    return written.drop("part"), earlier

@@ -35,12 +35,12 @@ def _run_all(spark, src, run):
     def stream():
         return read_message_stream(spark, src, max_files_per_trigger=1)
 
-    consumers.run_storage_consumer(stream(), f"{run}/store", f"{run}/ck_store").awaitTermination()
+    consumers.run_storage_consumer(stream(), f"{run}/store", f"{run}/ck_store", merge_every=2).awaitTermination()
     consumers.run_alert_consumer(stream(), f"{run}/alert", f"{run}/ck_alert",
                                  notifier=LogNotifier(f"{run}/notes")).awaitTermination()
     consumers.run_upsert_consumer(stream(), f"{run}/upsert", f"{run}/ck_upsert").awaitTermination()
     consumers.run_change_feed_consumer(stream(), f"{run}/feed", f"{run}/ck_feed",
-                                       store=True, snapshot_every=2).awaitTermination()
+                                       merge_every=2).awaitTermination()
 
 
 def test_restart_loses_and_repeats_nothing(spark):
@@ -65,23 +65,57 @@ def test_restart_loses_and_repeats_nothing(spark):
     current = table.latest_by_key(spark.read.parquet(f"{run}/upsert/current").select(*STORED_COLUMNS))
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, table.latest_by_key(batch).collect()))
 
-    feed = spark.read.parquet(f"{run}/feed/changes").select("id", "seq", "op", "old", "new")
+    feed = consumers.read_changes(spark.read.parquet(f"{run}/feed/changes"))
     fed_table = read_message_table(spark, f"{run}/feed/message_table")
     assert sorted(map(tuple, fed_table.collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(map(repr, feed.collect())) == sorted(map(repr, table.change_feed(batch).collect()))
     assert len(WIRE_LINES) == len(env)
 
 
+def _message(code):
+    return '{"location":"1 Alder St","time":"05/03/2017","droneId":"7","violationCode":"%s","violationImageId":"i"}' % code
+
+
 def test_bounded_dedup_drops_copies_within_the_horizon(spark):
     run = tempfile.mkdtemp(prefix="stream-test-")
     src = os.path.join(run, "input")
-    line = WIRE_LINES[0]
+    alert = _message("666")
     # Record 1 arrives, record 2 a day later, then a copy of record 1 within the 48-hour horizon.
     t0 = 1_706_659_200
-    for i, rows in enumerate([[(1, t0, line)], [(2, t0 + 86_400, WIRE_LINES[1])], [(1, t0, line)]]):
+    for i, rows in enumerate([[(1, t0, alert)], [(2, t0 + 86_400, alert)], [(1, t0, alert)]]):
         _records(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
     stream = read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
-    consumers.run_storage_consumer(stream, f"{run}/store", f"{run}/ck",
-                                   dedup_horizon="48 hours").awaitTermination()
-    stored = read_message_table(spark, f"{run}/store/message_table")
-    assert sorted(r.seq for r in stored.collect()) == [1, 2]
+    consumers.run_alert_consumer(stream, f"{run}/alert", f"{run}/ck", dedup_horizon="48 hours").awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{run}/alert/alerts").collect()) == [1, 2]
+
+
+def test_change_feed_places_late_writes(spark):
+    """Writes of one id arrive as 1, 4, 2, 3, with a copy of 4 and a restart before the last ones."""
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(run, "input")
+    rows = {1: (1, 100, _message("21")), 4: (4, 100, _message("38")),
+            2: (2, 100, _message("14")), 3: (3, 100, _message("38"))}
+
+    def deliver(name, *seqs):
+        _records(spark, [rows[s] for s in seqs]).coalesce(1).write.parquet(os.path.join(src, name))
+
+    def catch_up():
+        stream = read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
+        consumers.run_change_feed_consumer(stream, f"{run}/feed", f"{run}/ck", merge_every=2).awaitTermination()
+        return sorted(map(repr, consumers.read_changes(spark.read.parquet(f"{run}/feed/changes")).collect()))
+
+    def expected(*seqs):
+        writes = msg.to_stored_writes(msg.decode_messages(_records(spark, [rows[s] for s in seqs])))
+        return sorted(map(repr, table.change_feed(writes).collect()))
+
+    deliver("part0", 1)
+    deliver("part1", 4)
+    assert catch_up() == expected(1, 4)
+    deliver("part2", 2, 4)
+    assert catch_up() == expected(1, 2, 4)
+    # Write 3 has the image of write 4, which therefore changes nothing any more.
+    deliver("part3", 3)
+    last = catch_up()
+    assert last == expected(1, 2, 3, 4) and len(last) == 3
+    stored = read_message_table(spark, f"{run}/feed/message_table")
+    assert sorted(r.seq for r in stored.collect()) == [1, 2, 3, 4]
