@@ -64,7 +64,14 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
 
 def decode_rejects(envelopes: DataFrame) -> DataFrame:
     """Invalid records, one per seq: seq, ingest_epoch, the raw value and a reason."""
-    return rejected_records(with_decoded(distinct_records(envelopes)))
+    return distinct_records(rejected_records(with_decoded(envelopes)))
+
+
+def decode_alerts(envelopes: DataFrame, *codes: str) -> DataFrame:
+    """Messages that carry one of ``codes``, one per seq; only these are shuffled to drop re-delivered copies."""
+    wanted = select_where(with_decoded(envelopes), F.col("_msg.violationCode").isin(*codes),
+                          F.col("seq"), F.col("ingest_epoch"), *[F.col(f"_msg.{f}").alias(f) for f in MESSAGE_FIELDS])
+    return distinct_records(wanted)
 
 
 def filter_violations(messages: DataFrame) -> DataFrame:

@@ -33,12 +33,13 @@ LEGACY_TOPIC = "violations"
 def store_stream(spark: SparkSession, envelopes: DataFrame, run: str, paired: bool = True) -> DataFrame:
     """Decode records once; write valid ones as the message table and invalid ones as rejects.
 
-    One job: the stream is scanned, de-duplicated and decoded once and written
-    partitioned by output, so ``{run}/records/output=message_table`` is the
-    message table and ``{run}/records/output=rejects`` the quarantine.
-    Returns the message table as written (all writes, not yet resolved).
+    One job without a shuffle: the stream is scanned and decoded once and
+    written partitioned by output, so ``{run}/records/output=message_table`` is
+    the message table and ``{run}/records/output=rejects`` the quarantine.
+    Returns the message table as written: all writes, copies of re-delivered
+    records included, which collapse when the current items are resolved.
     """
-    decoded = msg.with_decoded(msg.distinct_records(envelopes))
+    decoded = msg.with_decoded(envelopes)
     written = sink.write_outputs(msg.stored_or_rejected(decoded, paired=paired), f"{run}/records")
     return written.where("output = 'message_table'").select(*STORED_COLUMNS)
 
@@ -64,10 +65,14 @@ def overwritten_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Either a later write replaced it, or pairing dropped the code.
     """
-    decoded = msg.decode_messages(read_envelopes(spark, tables_dir))
-    is_alert = (F.col("violationCode") == F.lit(ALERT_CODE)).alias("_alert")
+    decoded = msg.valid_messages(msg.with_decoded(read_envelopes(spark, tables_dir)))
+    is_alert = (F.col("violationCode") == F.lit(ALERT_CODE)).alias("is_alert")
     shaped = msg.pair_violation_fields(msg.with_storage_key(decoded.select("*", is_alert)))
-    alerts = shaped.where(F.col("_alert")).select("seq", "id")
+    # Written once, so that both sides below read three small columns instead of decoding the stream twice.
+    writes = f"{new_run_dir(spark, 'overwritten_alerts')}/writes"
+    sink.write_new_table(shaped.select("seq", "id", "violationCode", "is_alert"), writes)
+    shaped = spark.read.parquet(writes)
+    alerts = shaped.where(F.col("is_alert")).select("seq", "id").distinct()
     current = table.latest_by_key(shaped).select(
         "id", F.col("seq").alias("current_seq"), F.col("violationCode").alias("current_code"))
     joined = alerts.join(current, "id")
@@ -222,6 +227,8 @@ def decode_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def console_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print the stream's alerts for an operator and return them."""
-    alerts = msg.with_alert_body(msg.filter_alerts(msg.decode_messages(read_envelopes(spark, tables_dir))))
-    return console_sink(alerts.select("seq", "body"))
+    """Print the alerts of the stream and of the table dump for an operator: source, position, text."""
+    alerts = msg.with_alert_body(msg.decode_alerts(read_envelopes(spark, tables_dir), ALERT_CODE))
+    dumped = dp.dump_alert_lines(read_table_dump(spark, tables_dir))
+    return console_sink(alerts.select(F.lit("stream").alias("source"), F.col("seq").alias("position"), "body")
+                        .unionAll(dumped.select(F.lit("dump"), "line_no", "value")))

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parkwatch.operators import tickets as tk
 from parkwatch.schemas import DEFAULT_LOAD_EPOCH
+from parkwatch.sinks.console import print_rows
 from parkwatch.sources.tables import read_ticket_lines, read_ticket_rows
 
 
 def scan_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tk.scan_tickets(read_ticket_lines(spark, tables_dir))
+    """The cells the loader needs, per data line; files lacking a required header are reported on the console."""
+    lines = read_ticket_lines(spark, tables_dir)
+    print_rows(tk.ticket_file_rejects(lines))
+    return tk.scan_tickets(lines)
 
 
 def clean_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,32 +33,45 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def kafka_envelopes(raw: DataFrame) -> DataFrame:
+    """Kafka records as stream records; offsets repeat between partitions, so ``seq`` holds both."""
+    seq = F.shiftleft("offset", 16) + F.col("partition")
+    return raw.select(seq.alias("seq"), F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
+                      F.col("key").cast("string").alias("partition_key"), F.col("value").cast("string").alias("value"))
+
+
 def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                        starting: str = "earliest", max_files_per_trigger: int | None = None,
-                        options: dict[str, str] | None = None) -> DataFrame:
+                        starting: str | int = "earliest", max_files_per_trigger: int | None = None,
+                        options: dict[str, str] | None = None,
+                        columns: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to the message stream: rows (seq, ingest_epoch, partition_key, value), not decoded.
 
-    ``starting`` is the start position for brokers (``earliest`` by default,
-    or ``latest``); a folder source always starts with its oldest file.
+    ``starting`` is the start position: ``earliest``, an arrival time in epoch
+    seconds, or for brokers also ``latest``.  Connectors other than ``kafka``
+    name their columns differently; ``columns`` gives a SQL expression over
+    them for each of the four (a ``seq`` must be unique and grow with arrival).
     """
     options = dict(options or {})
+    since = starting if isinstance(starting, int) else None
     if fmt in FILE_FORMATS:
+        if since is None and starting != "earliest":
+            raise ValueError("a folder starts at 'earliest' or at an arrival time in epoch seconds")
         reader = spark.readStream.schema(WIRE_RECORD).format(fmt).options(**options)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.load(stream_path(spark, source)).select(*WIRE_RECORD.fieldNames())
+        records = reader.load(stream_path(spark, source)).select(*WIRE_RECORD.fieldNames())
+        return records if since is None else records.where(F.col("ingest_epoch") >= since)
     if fmt == "kafka":
-        raw = (spark.readStream.format("kafka").option("subscribe", source)
-                    .option("startingOffsets", starting).options(**options).load())
-        # Offsets repeat between partitions; with the partition below them they identify a record.
-        seq = F.shiftleft("offset", 16) + F.col("partition")
-        return raw.select(seq.alias("seq"),
-                          F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
-                          F.col("key").cast("string").alias("partition_key"),
-                          F.col("value").cast("string").alias("value"))
+        position = {"startingOffsets": starting} if since is None else {"startingTimestamp": str(since * 1000)}
+        return kafka_envelopes(spark.readStream.format("kafka").option("subscribe", source)
+                                    .options(**position).options(**options).load())
+    position = "earliest" if since is not None else starting
     raw = (spark.readStream.format(fmt).option("streamName", source)
-                .option("initialPosition", starting.upper()).options(**options).load())
-    return raw.select(*WIRE_RECORD.fieldNames())
+                .option("initialPosition", position.upper()).options(**options).load())
+    columns = columns or {}
+    records = raw.select(*[F.expr(columns.get(f.name, f.name)).cast(f.dataType).alias(f.name)
+                           for f in WIRE_RECORD.fields])
+    return records if since is None else records.where(F.col("ingest_epoch") >= since)
 
 
 def read_topic_records(spark: SparkSession, source: str, fmt: str = "parquet",
