@@ -10,6 +10,7 @@ Jobs that write (stores, backfills, stream consumers) put their output under
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -19,10 +20,12 @@ JOB_MODULES = (stored_table, stream_batch, tickets, dump, pipelines, streams, mo
 
 
 def _jobs() -> dict:
+    """The public functions of the job modules that take a session and a table folder."""
     jobs = {}
     for module in JOB_MODULES:
         for name, fn in vars(module).items():
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__ \
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
                 jobs.setdefault(name, fn)
     return jobs
 
