@@ -67,11 +67,15 @@ def decode_rejects(envelopes: DataFrame) -> DataFrame:
     return distinct_records(rejected_records(with_decoded(envelopes)))
 
 
+def delivered_alerts(envelopes: DataFrame, *codes: str) -> DataFrame:
+    """Messages that carry one of ``codes``, re-delivered copies included."""
+    return select_where(with_decoded(envelopes), F.col("_msg.violationCode").isin(*codes),
+                        F.col("seq"), F.col("ingest_epoch"), *[F.col(f"_msg.{f}").alias(f) for f in MESSAGE_FIELDS])
+
+
 def decode_alerts(envelopes: DataFrame, *codes: str) -> DataFrame:
     """Messages that carry one of ``codes``, one per seq; only these are shuffled to drop re-delivered copies."""
-    wanted = select_where(with_decoded(envelopes), F.col("_msg.violationCode").isin(*codes),
-                          F.col("seq"), F.col("ingest_epoch"), *[F.col(f"_msg.{f}").alias(f) for f in MESSAGE_FIELDS])
-    return distinct_records(wanted)
+    return distinct_records(delivered_alerts(envelopes, *codes))
 
 
 def filter_violations(messages: DataFrame) -> DataFrame:

@@ -54,6 +54,15 @@ def read_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 
+def read_alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts to notify the operator: seq, droneId, arrival_ms, delivered_ms (NULL when the attempt failed)."""
+    return read_table(spark, tables_dir, "alert_log").select("seq", "droneId", "arrival_ms", "delivered_ms")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as (value) rows; used for exported dumps on disk."""
-    return spark.read.text(path).select(F.col("value"))
+    """A dump on disk as rows (line_no, value); ``line_no`` grows within a file but has gaps.
+
+    Only a newline ends a line, so carriage returns stay in the values.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), "value")

@@ -9,7 +9,8 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ("wire_messages", "stored_writes", "ticket_rows", "ticket_lines", "table_dump", "topic_records")
+TABLES = ("wire_messages", "stored_writes", "ticket_rows", "ticket_lines", "table_dump", "topic_records",
+          "alert_log")
 
 
 def _norm(v):

@@ -1,9 +1,16 @@
 import datetime
 
+import pytest
+
 from parkwatch.operators import messages as msg
-from parkwatch.operators.monitoring import drone_daily_activity, reason_counts
+from parkwatch.operators.monitoring import (alert_delivery_audit, alert_latency, drone_daily_activity, drone_silences,
+                                            reason_counts)
+from parkwatch.plans import monitoring
 
 from .fixtures import envelopes
+from .sql_parity import assert_same_rows
+
+LOG = "seq long, droneId string, arrival_ms long, delivered_ms long"
 
 
 def test_daily_activity_matches_a_direct_count(spark):
@@ -24,3 +31,41 @@ def test_reason_counts(spark):
     rejects = msg.decode_rejects(envelopes(spark))
     rows = {r.reason: r.n for r in reason_counts(rejects, "message_stream").collect()}
     assert sum(rows.values()) == 3
+
+
+def test_silences_match_a_walk_over_sorted_arrivals(spark):
+    live, ticket = "Sun Apr 12 14:03:22 CEST 2020", "05/03/2017"
+    arrivals = {"a": [0, 0, 10, 21, 22, 60], "b": [5, 15, 25], "c": [59], "": [-40, -7, 50]}
+    rows = [(drone, live, t) for drone, times in arrivals.items() for t in times]
+    got = drone_silences(spark.createDataFrame([*rows, ("a", ticket, 900)], "droneId string, time string, ingest_epoch long"), 10)
+    want = [(drone, a, b, b - a) for drone, times in arrivals.items() for a, b in zip(times, times[1:]) if b - a > 10]
+    want += [(drone, times[-1], None, 60 - times[-1]) for drone, times in arrivals.items() if 60 - times[-1] > 10]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_delivery_audit(spark):
+    """Seq 1 is delivered once, 2 only tried, 3 twice, 4 never tried; 5 and 6 are no alerts."""
+    alerts = spark.createDataFrame([(1,), (1,), (2,), (3,), (4,)], "seq long")
+    log = spark.createDataFrame([(1, "a", 0, 9), (2, "a", 0, None), (3, "a", 0, 8), (3, "a", 0, 9), (3, "a", 0, None),
+                                 (5, "b", 0, 7), (6, "b", 0, None)], LOG)
+    assert sorted(map(tuple, alert_delivery_audit(alerts, log).collect())) == [
+        (2, "missed", 1, 0), (3, "repeated", 3, 2), (4, "missed", 0, 0), (5, "unfounded", 1, 1)]
+
+
+def test_latency_of_first_deliveries(spark):
+    log = spark.createDataFrame([(1, "a", 100, 90), (2, "a", 100, None), (2, "a", 100, 130), (2, "a", 100, 999),
+                                 (3, "a", 0, None), (4, "a", 0, 30), (1, "b", 0, None)], LOG)
+    assert sorted(map(tuple, alert_latency(log).collect())) == [("a", 3, 1, 30, 30, 30), ("b", 0, 1, None, None, None)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_jobs_match_sql(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(monitoring.stream_alert_latency(spark, tables), tables, monitoring.STREAM_ALERT_LATENCY_SQL)
+    assert_same_rows(monitoring.ticket_hotspots(spark, tables), tables, monitoring.TICKET_HOTSPOTS_SQL)
+
+
+def test_audit_and_silences_over_tables(spark, sf001):
+    findings = {r.finding for r in monitoring.alert_delivery_audit(spark, sf001).select("finding").distinct().collect()}
+    assert findings == {"missed", "repeated", "unfounded"}
+    assert monitoring.drone_silences(spark, sf001).where("seconds <= 86400 OR to_epoch < from_epoch").isEmpty()
