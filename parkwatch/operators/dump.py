@@ -8,7 +8,9 @@ accepted when no name repeats and ``id``, ``droneId``, ``location`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.operators.keyed import last_per_key
@@ -23,6 +25,24 @@ REQUIRED_ATTRIBUTES = ("id", "droneId", "location", "time")
 DUMP_ITEM_COLUMNS = ("line_no", "id") + MESSAGE_FIELDS + ("ttl",)
 
 
+# Attributes in the order an exported line gives them.
+EXPORTED_ATTRIBUTES = ("violationCode", "droneId", "violationImageId", "location", "time", "id", "ttl")
+
+
+def with_dump_line(items: DataFrame) -> DataFrame:
+    """Add ``value``, the dump line of each item, and ``restorable``, whether that line gives the item back.
+
+    NULL attributes are left out.  The format has no escapes, so it cannot hold
+    a text with ``,}`` or a newline.
+    """
+    texts = [F.col(a) for a in EXPORTED_ATTRIBUTES if a != "ttl"]
+    attributes = [F.concat(F.lit(f"{a}={{{'N' if a == 'ttl' else 'S'}: "), F.col(a).cast("string"), F.lit(",}"))
+                  for a in EXPORTED_ATTRIBUTES]
+    broken = [F.coalesce(text.contains(",}") | text.contains("\n"), F.lit(False)) for text in texts]
+    return items.select("*", F.concat(F.lit("{"), F.concat_ws(", ", *attributes), F.lit("}")).alias("value"),
+                        (~reduce(Column.__or__, broken)).alias("restorable"))
+
+
 def scan_dump(lines: DataFrame) -> DataFrame:
     """Dump lines unchanged, one row each; nothing is split on commas."""
     return lines.select("line_no", "value")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.functions.json_codec import add_decoded
+from parkwatch.operators.messages import stored_or_rejected
 from parkwatch.operators.rows import select_where
 from parkwatch.schemas import MESSAGE_FIELDS
 
@@ -27,8 +28,8 @@ def topic_envelopes(records: DataFrame) -> DataFrame:
         utf8_text(F.col("value")).alias("value"))
 
 
-def _decoded(records: DataFrame) -> DataFrame:
-    base = records.select("partition", "offset", F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
+def _decoded(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    base = records.select(*keep, "partition", "offset", F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
                           F.col("value"), utf8_text(F.col("value")).alias("_utf8"))
     decoded = add_decoded(base, F.col("_utf8"))
     reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
@@ -37,6 +38,18 @@ def _decoded(records: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reason)
 
 
+# What identifies a topic record.  Offsets order records only within a partition, so its time comes first.
+RECORD_ORDER = ("timestamp", "partition", "offset", "topic")
+
+
+def stored_or_rejected_records(records: DataFrame, paired: bool = True) -> DataFrame:
+    """``messages.stored_or_rejected`` for topic records: ``RECORD_ORDER`` stands in for ``seq``."""
+    decoded = _decoded(records, keep=("timestamp", "topic"))
+    decoded = decoded.select("*", F.col("offset").alias("seq")).withColumn(
+        "_msg", F.col("_msg").withField("reason", F.col("reason"))).drop("reason")
+    return stored_or_rejected(decoded, paired=paired, keep=RECORD_ORDER).drop("seq")
+
+
 def topic_split(records: DataFrame) -> DataFrame:
     """Every topic record once, tagged ``output`` = "messages" or "rejects", decoded once.
 

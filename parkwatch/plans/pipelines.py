@@ -16,14 +16,14 @@ from parkwatch.operators import messages as msg
 from parkwatch.operators import stats, table
 from parkwatch.operators import tickets as tk
 from parkwatch.operators import topic as tp
-from parkwatch.schemas import ALERT_CODE, DEFAULT_LOAD_EPOCH, STORED_COLUMNS
+from parkwatch.schemas import ALERT_CODE, DEFAULT_LOAD_EPOCH, ITEM_FIELDS, STORED_COLUMNS
 from parkwatch.session import new_run_dir
 from parkwatch.sinks import tables as sink
 from parkwatch.sinks.console import console_sink
 from parkwatch.sinks.stream_folder import publish_records
 from parkwatch.sinks.topic import publish_topic as write_topic
 from parkwatch.sources.tables import (read_envelopes, read_stored_writes, read_table_dump,
-                                      read_ticket_lines, read_topic_records)
+                                      read_text_lines, read_ticket_lines, read_topic_records)
 
 LEGACY_TOPIC = "violations"
 
@@ -216,6 +216,24 @@ def dump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts
 
 
+def export_table_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up the current items as a text dump, and check that it restores them: id, value, restorable.
+
+    Items that the format cannot hold are printed and left out of the dump.
+    """
+    run = new_run_dir(spark, "export_table_dump")
+    sink.write_new_table(dp.with_dump_line(table.latest_by_key(read_stored_writes(spark, tables_dir))), f"{run}/items")
+    items = spark.read.parquet(f"{run}/items")
+    console_sink(items.where(~F.col("restorable")).select(F.lit("not in the dump"), "id"))
+    kept = items.where("restorable")
+    sink.write_text(kept, f"{run}/dump.txt", "value")
+    restored = dp.dump_to_table(read_text_lines(spark, f"{run}/dump.txt")).select(*ITEM_FIELDS)
+    changed = kept.select(*ITEM_FIELDS, F.lit(1).alias("n")).unionAll(restored.select("*", F.lit(-1)))
+    if not changed.groupBy(*ITEM_FIELDS).agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
+        raise RuntimeError(f"{run}/dump.txt does not restore the table")
+    return items.select("id", "value", "restorable")
+
+
 # -- the legacy topic ----------------------------------------------------------
 
 def decode_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

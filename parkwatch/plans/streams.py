@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkwatch.schemas import ALERT_CODE
+from parkwatch.operators.topic import RECORD_ORDER
+from parkwatch.schemas import ALERT_CODE, MESSAGE_FIELDS, TOPIC_RECORD
 from parkwatch.session import new_run_dir, use_rocksdb_state
-from parkwatch.sinks.tables import compact_message_table, read_message_table
+from parkwatch.sinks.tables import read_message_table, write_new_table
 from parkwatch.sources.tables import table_path
-from parkwatch.streaming import consumers
+from parkwatch.streaming import consumers, sources, ticket_loader
 from parkwatch.streaming.notify import LogNotifier, read_notification_log
-from parkwatch.streaming import sources
 
 
 def _wire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,11 +75,30 @@ def stream_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     they are compacted into a table with one row per id.
     """
     run = _prepare(spark, "stream_upsert_table")
-    upsert = consumers.run_upsert_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint")
-    rejects = consumers.run_reject_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint_rejects")
-    upsert.awaitTermination()
-    rejects.awaitTermination()
-    return compact_message_table(spark, f"{run}/current", f"{run}/message_table")
+    consumers.run_upsert_consumer(_wire_stream(spark, tables_dir), run, f"{run}/checkpoint").awaitTermination()
+    write_new_table(consumers.read_current(spark, run, {"seq": "long"}), f"{run}/message_table")
+    return read_message_table(spark, f"{run}/message_table")
+
+
+def topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table stored from the legacy topic: one row per id, the write with the latest record time."""
+    run = _prepare(spark, "topic_to_table")
+    records = sources.read_topic_records(spark, table_path(tables_dir, "topic_records"))
+    consumers.run_topic_storage_consumer(records, run, f"{run}/checkpoint").awaitTermination()
+    order = {name: TOPIC_RECORD[name].dataType.simpleString() for name in RECORD_ORDER}
+    write_new_table(consumers.read_current(spark, run, order), f"{run}/message_table")
+    return spark.read.parquet(f"{run}/message_table").select(
+        "id", "partition", "offset", "ingest_epoch", *MESSAGE_FIELDS, "ttl")
+
+
+def load_ticket_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load the ticket CSV files of ``folder`` that ``out`` has not loaded yet.
+
+    Returns what became of every file so far: file_id, header_ok, data_lines,
+    loaded, rejected.  ``{out}/lines/output=records`` is the stream folder.
+    """
+    ticket_loader.run_ticket_loader(spark, folder, out, f"{out}/checkpoint").awaitTermination()
+    return ticket_loader.read_file_reports(spark, out)
 
 
 def stream_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@
 * ``run_storage_consumer`` stores every valid message as a write to the
   message table, with key and expiry;
 * ``run_upsert_consumer``  keeps the current item per id in Spark's state
-  store and appends each batch's changed items;
+  store and appends each batch's changed items; ``run_topic_storage_consumer``
+  does so for the legacy topic;
 * ``run_change_feed_consumer`` stores the writes as well and emits an
   INSERT/MODIFY row for each write that changes its item, in whatever order
   the writes arrive.
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,10 +33,10 @@ from parkwatch.operators import topic as tp
 from parkwatch.operators.keyed import last_per_key, with_previous
 from parkwatch.operators.rows import select_where
 from parkwatch.operators.table import item_image
-from parkwatch.schemas import ALERT_CODE, ITEM_FIELDS, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_COLUMNS
+from parkwatch.schemas import ALERT_CODE, ITEM_FIELDS, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_ROW
 from parkwatch.session import ship_package
 from parkwatch.sinks.console import print_rows
-from parkwatch.streaming.runner import start, write_batch
+from parkwatch.streaming.runner import start, write_batch, write_batch_outputs
 from parkwatch.streaming.written import MERGE_EVERY, append_new, id_part, seq_part
 
 # Called on executors with the rows (id, seq, body) of one partition of a batch.
@@ -96,26 +97,46 @@ def run_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired:
     return start(msg.with_decoded(records).writeStream.foreachBatch(store), checkpoint, **start_args)
 
 
-def run_reject_consumer(records: DataFrame, out: str, checkpoint: str, **start_args) -> StreamingQuery:
-    """Quarantine invalid records (one per seq) into ``out``/rejects."""
-    rejects = msg.distinct_records(msg.rejected_records(msg.with_decoded(records)))
-    return start(rejects.writeStream.foreachBatch(
-        lambda b, i: write_batch(b, f"{out}/rejects", i)), checkpoint, **start_args)
+def _keep_newest(rows: DataFrame, order: tuple[str, ...], out: str, checkpoint: str, **start_args) -> StreamingQuery:
+    """Write the rows that are newest of their item by ``order``, and each rejected record once.
+
+    The merge happens in the state store (one entry per id, the newest write
+    so far), so it is independent of arrival order and re-delivery.
+    """
+    rejected = F.col("reason").isNotNull()
+    newest = rows.groupBy(F.when(~rejected, F.col("id")).alias("item"), F.when(rejected, F.struct(*order)).alias("record")).agg(
+        F.max(F.struct(*order, *[c for c in rows.columns if c not in order])).alias("row")).select("row.*")
+    return start(newest.writeStream.outputMode("update").foreachBatch(
+        lambda b, i: write_batch_outputs(b, f"{out}/records", i)), checkpoint, **start_args)
 
 
 def run_upsert_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
                         **start_args) -> StreamingQuery:
-    """Merge each batch into the current table ``out``/current: per id the write with the largest seq.
+    """Merge each batch into the current items: per id the write with the largest seq.
 
-    The merge happens in the state store (one entry per id, the newest write
-    so far), so it is independent of arrival order and re-delivery; each
-    batch appends the items it changed, and readers keep the largest seq per
-    id.  Invalid records are quarantined by ``run_reject_consumer``.
+    Each batch appends the items it changed and the invalid records to
+    ``out``/records; ``read_current`` gives one row per id.
     """
-    writes = msg.to_stored_writes(msg.valid_messages(msg.with_decoded(records)), paired=paired)
-    newest = writes.groupBy("id").agg(F.max(F.struct(*STORED_COLUMNS)).alias("row")).select("row.*")
-    return start(newest.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: write_batch(b, f"{out}/current", i)), checkpoint, **start_args)
+    return _keep_newest(msg.stored_or_rejected(msg.with_decoded(records), paired=paired), ("seq",),
+                        out, checkpoint, **start_args)
+
+
+def run_topic_storage_consumer(topic_records: DataFrame, out: str, checkpoint: str, paired: bool = True,
+                               **start_args) -> StreamingQuery:
+    """``run_upsert_consumer`` for the legacy topic: per id the write with the latest record time."""
+    return _keep_newest(tp.stored_or_rejected_records(topic_records, paired=paired), tp.RECORD_ORDER,
+                        out, checkpoint, **start_args)
+
+
+def read_current(spark: SparkSession, out: str, order: dict[str, str]) -> DataFrame:
+    """Current items that a merging consumer wrote to ``out``, one row per id.
+
+    ``order`` names the columns that order writes, with their types.
+    """
+    fields = [f"{name} {kind}" for name, kind in order.items()] + [
+        f"{f.name} {f.dataType.simpleString()}" for f in STORED_ROW.fields if f.name not in order]
+    written = spark.read.schema(", ".join([*fields, "output string"])).parquet(f"{out}/records")
+    return last_per_key(written.where("output = 'message_table'"), ["id"], list(order)).drop("output", "batch_id")
 
 
 def _changes_around(fresh: DataFrame, earlier: DataFrame) -> DataFrame:

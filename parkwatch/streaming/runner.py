@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -19,6 +20,15 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
+def write_batch_outputs(rows: DataFrame, table: str, batch_id: int) -> None:
+    """``write_batch`` for rows with an ``output`` column: one job writes ``output=<name>/batch_id=<n>`` for each.
+
+    Every ``{table}/output=<name>`` is a table, and can be read as a stream, of its own.
+    """
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("output", "batch_id").parquet(table))
+
+
 def start(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
           interval: str = "1 second", name: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint.

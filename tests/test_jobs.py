@@ -11,7 +11,7 @@ from parkwatch.plans import pipelines, stream_batch, streams, tickets
 from parkwatch.schemas import TOPIC_RECORD
 from parkwatch.streaming.sources import kafka_envelopes, read_message_stream
 
-from .fixtures import TICKET_CSV, WIRE_LINES, csv_lines, dump_lines, envelopes
+from .fixtures import TICKET_CSV, WIRE_LINES, csv_lines, dump_lines, envelopes, stored
 
 # Tickets of TICKET_CSV that have a street: number, line and location.
 KEPT_TICKETS = [(1, 2, "10 Alder St"), (2, 3, "22 Birch Ave"), (3, 4, " Cedar Rd"),
@@ -119,3 +119,35 @@ def test_start_position_of_a_folder(spark, tables, tmp_path):
     assert sorted(r.seq for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [10, 11, 12, 13]
     with pytest.raises(ValueError):
         read_message_stream(spark, tables, starting="latest")
+
+
+def test_dump_restores_what_it_can_hold(spark, tmp_path, capsys):
+    texts = {"plain": "Pier 4", "cr": "a\r", "comma": "b,", "empty": "", "like": "x={S: y", "end": "c,}d", "newline": "e\nf"}
+    rows = [(i, 0, key, text, "t", "7", None, None, None if key == "plain" else i)
+            for i, (key, text) in enumerate(texts.items())]
+    stored(spark, rows).write.parquet(f"{tmp_path}/stored_writes.parquet")
+    dumped = {r.id: r for r in pipelines.export_table_dump(spark, str(tmp_path)).collect()}
+    assert {key for key, r in dumped.items() if not r.restorable} == {"end", "newline"}
+    assert dumped["plain"].value == "{droneId={S: 7,}, location={S: Pier 4,}, time={S: t,}, id={S: plain,}}"
+    assert dumped["empty"].value == "{droneId={S: 7,}, location={S: ,}, time={S: t,}, id={S: empty,}, ttl={N: 3,}}"
+    assert sorted(capsys.readouterr().out.splitlines()) == ["not in the dump\tend", "not in the dump\tnewline"]
+
+
+def test_topic_table_keeps_the_latest_record_of_an_id(spark, tmp_path):
+    """Of one id, the later record time wins, then the larger partition, then the larger offset."""
+    def record(partition, offset, micros, drone, code):
+        value = f'{{"location":"Pier 4","time":"t","droneId":"{drone}","violationCode":"{code}","violationImageId":"1"}}'
+        at = datetime.datetime(2020, 4, 12, 0, 0, 0, micros)
+        return "violations", partition, offset, None, bytearray(value, "utf-8"), at, 0
+
+    records = [record(0, 9, 1, "a", "1"), record(0, 2, 2, "a", "2"), record(1, 2, 2, "b", "3"), record(0, 5, 2, "b", "4"),
+               record(1, 7, 0, "c", "5"), record(1, 8, 0, "c", "6"), ("violations", 0, 1, None, None, datetime.datetime.now(), 0)]
+    table = spark.createDataFrame([*records, records[0]], TOPIC_RECORD)
+    table.write.parquet(f"{tmp_path}/topic_records.parquet")
+    got = streams.topic_to_table(spark, str(tmp_path)).select("id", "partition", "offset", "violationCode")
+    assert _rows(got) == [("a_t", 0, 2, "2"), ("b_t", 1, 2, "3"), ("c_t", 1, 8, "6")]
+
+
+def test_topic_table_without_messages(spark, tmp_path):
+    spark.createDataFrame([], TOPIC_RECORD).write.parquet(f"{tmp_path}/topic_records.parquet")
+    assert streams.topic_to_table(spark, str(tmp_path)).collect() == []

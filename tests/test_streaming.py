@@ -62,9 +62,12 @@ def test_restart_loses_and_repeats_nothing(spark):
     rejects = spark.read.parquet(f"{run}/alert/rejects")
     assert sorted(r.seq for r in rejects.collect()) == [11, 12, 13]
 
-    current = table.latest_by_key(spark.read.parquet(f"{run}/upsert/current").select(*STORED_COLUMNS))
+    current = consumers.read_current(spark, f"{run}/upsert", {"seq": "long"}).select(*STORED_COLUMNS)
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, table.latest_by_key(batch).collect()))
 
+    rejects = spark.read.parquet(f"{run}/upsert/records/output=rejects")
+    assert sorted(r.seq for r in rejects.collect()) == [11, 12, 13]
+
     feed = consumers.read_changes(spark.read.parquet(f"{run}/feed/changes"))
     fed_table = read_message_table(spark, f"{run}/feed/message_table")
     assert sorted(map(tuple, fed_table.collect())) == sorted(map(tuple, batch.collect()))
