@@ -186,32 +186,37 @@ def publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the table dump ------------------------------------------------------------
 
-def _split_dump(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+def _split_dump(lines: DataFrame, run: str) -> DataFrame:
     """Parse the dump once: items and rejected lines in one write; returns the items."""
-    written = sink.write_outputs(dp.dump_split(read_table_dump(spark, tables_dir)), f"{run}/dump")
+    written = sink.write_outputs(dp.dump_split(lines), f"{run}/dump")
     return written.where("output = 'items'").select(*dp.DUMP_ITEM_COLUMNS)
 
 
-def _recover(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    sink.write_new_table(dp.recover_table(_split_dump(spark, tables_dir, run)), f"{run}/message_table")
-    return sink.read_message_table(spark, f"{run}/message_table")
+def _recover(lines: DataFrame, run: str) -> DataFrame:
+    sink.write_new_table(dp.recover_table(_split_dump(lines, run)), f"{run}/message_table")
+    return sink.read_message_table(lines.sparkSession, f"{run}/message_table")
+
+
+def recover_dump_file(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Rebuild the message table from a dump on disk into ``{out}/message_table``; rejected lines to ``{out}/dump``."""
+    return _recover(read_text_lines(spark, path), out)
 
 
 def recover_table_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the message table from its text dump and write it; rejected lines are quarantined."""
-    return _recover(spark, tables_dir, new_run_dir(spark, "recover_table_from_dump"))
+    return _recover(read_table_dump(spark, tables_dir), new_run_dir(spark, "recover_table_from_dump"))
 
 
 def dump_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five statistics of the message table recovered from its dump."""
-    recovered = _recover(spark, tables_dir, new_run_dir(spark, "dump_summary_report"))
+    recovered = _recover(read_table_dump(spark, tables_dir), new_run_dir(spark, "dump_summary_report"))
     return stats.summary_report(table.stored_to_messages(recovered))
 
 
 def dump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert items parsed from the dump; unparseable lines quarantined, matches printed."""
     run = new_run_dir(spark, "dump_alerts")
-    alerts = dp.dump_alerts(_split_dump(spark, tables_dir, run))
+    alerts = dp.dump_alerts(_split_dump(read_table_dump(spark, tables_dir), run))
     console_sink(alerts)
     return alerts
 
