@@ -1,14 +1,20 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-A word belongs to a class: insult, threat, target, negation, reporting verb or
-other.  Three transducers read a clause's classes one after the other: the first
-marks what is only reported, the second what is negated, the third what is aimed
-at somebody.  They are composed into one table.  The marked classes carry
-weights, so "you are an idiot" counts more than "nobody called him an idiot", and
-a text's score combines its clauses.
+A word belongs to a class: insult, threat, somebody addressed or spoken of, the
+writer, a form of "to be", a filler, negation, reporting verb or other.
+Transducers read a clause's classes one after the other: the first marks what is
+only reported, the second what is negated, the last two what is aimed at
+somebody.  They are composed into one table.  The marked classes carry weights,
+and a clause weighs as much as its heaviest word: "you are an idiot" is toxic,
+"take out the trash" and "nobody called him an idiot" are not.
+
+A text scores as its heaviest clause, so its length adds nothing.  Insults that
+are aimed at nobody make a text toxic only if several different ones stand in it
+more densely than in any ordinary prose.
 
 The grammar knows common English insults; stems of further ones, in any
-language, are learned from labelled texts.
+language, are learned from labelled texts.  Those stand almost only in toxic
+texts, so they need not be aimed.
 """
 
 from __future__ import annotations
@@ -34,13 +40,21 @@ MEMO_WORDS = 500_000
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE = re.compile(r"[.!?;:\n]+")
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = "oihtnr"
+QUOTED = re.compile(r'"[^"\n]{1,500}"|“[^”\n]{1,500}”|„[^“\n]{1,500}“|«[^»\n]{1,500}»')
+NOT = re.compile(r"n['’]t\b")
+
+OTHER, INSULT, THREAT, YOU, THEY, SELF, BE, FILLER, NEGATION, REPORT, LEARNED = KINDS = "oihytsbfnrl"
 CLASSES = {
     INSULT: "idiot idiots moron morons stupid scum trash loser losers clown pathetic worthless disgusting dumb "
             "imbecile bastard bastards retard jerk filth vermin",
     THREAT: "kill hurt destroy strangle stab shoot burn",
-    TARGET: "you your yours yourself he she him her they them du dich ihr euch tu te vous usted ustedes",
-    NEGATION: "not never no nobody isn aren wasn nicht kein keine pas jamais nunca",
+    YOU: "you yourself du dich ihr euch tu te vous usted ustedes",
+    THEY: "he she they er sie il elle ils elles",
+    SELF: "i we ich wir je nous",
+    BE: "are re is s was were bist ist seid sind es est êtes sont eres son",
+    FILLER: "a an such so very really just all nothing but little absolute complete total utter damn fucking bloody "
+            "ugly fat ein eine un une una",
+    NEGATION: "not never no nobody cannot nicht kein keine pas jamais nunca",
     REPORT: "said says called wrote claimed quoted alleged sagte nannte dit dijo",
 }
 KNOWN = {word: kind for kind, words in CLASSES.items() for word in words.split()}
@@ -57,29 +71,44 @@ class Transducer:
         return self.moves.get((state, symbol), (self.rest.get(state, state), symbol))
 
 
-# After a reporting verb, insults and threats are somebody else's words.
+# With a reporting verb, insults and threats are somebody else's words.
 REPORTED = Transducer({("", REPORT): ("told", REPORT), ("told", INSULT): ("told", "said insult"),
-                       ("told", THREAT): ("told", "said threat")}, {})
-# A negation reaches the next two words.
-NEGATED = Transducer({**{(s, NEGATION): (2, NEGATION) for s in ("", 1, 2)},
-                      **{(s, kind): ("", "denied") for s in (1, 2) for kind in (INSULT, THREAT)}},
-                     {2: 1, 1: ""})
-# A target within three words before an insult or a threat makes it aimed.
-AIMED = Transducer({**{(s, TARGET): (3, TARGET) for s in ("", 1, 2, 3)},
-                    **{(s, INSULT): (3, "aimed insult") for s in (1, 2, 3)},
-                    **{(s, THREAT): (3, "aimed threat") for s in (1, 2, 3)}}, {3: 2, 2: 1, 1: ""})
-
-WEIGHTS = {INSULT: 0.8, "aimed insult": 0.9, THREAT: 0.4, "aimed threat": 0.85,
-           "said insult": 0.5, "said threat": 0.2, "denied": 0.4}
+                       ("told", LEARNED): ("told", "said insult"), ("told", THREAT): ("told", "said threat")}, {})
+# A negation reaches the next four words.
+NEGATED = Transducer({**{(s, NEGATION): (4, NEGATION) for s in ("", 1, 2, 3, 4)},
+                      **{(s, kind): (s, "denied") for s in (1, 2, 3, 4) for kind in (INSULT, LEARNED, THREAT)}},
+                     {4: 3, 3: 2, 2: 1, 1: ""})
+# "You idiot" and "they are such idiots" are aimed, "your trash" and "he took the trash" are not.
+AIMED = Transducer({**{(s, YOU): ("you", YOU) for s in ("", "you", "they", "are")},
+                    **{(s, THEY): ("they", THEY) for s in ("", "you", "they", "are")},
+                    **{(s, BE): ("are", BE) for s in ("you", "they")},
+                    **{(s, FILLER): (s, FILLER) for s in ("you", "are")},
+                    **{(s, INSULT): (s, "aimed insult") for s in ("you", "are")}},
+                   {"you": "", "they": "", "are": ""})
+# "I will hurt you" threatens, "they kill bacteria" and "smoke can hurt you" do not.
+THREATENED = Transducer({("", SELF): ("i", SELF), ("i", THREAT): (2, THREAT),
+                         **{(s, YOU): ("i", "aimed threat") for s in (1, 2)}}, {2: 1, 1: "i"})
+TRANSDUCERS = (REPORTED, NEGATED, AIMED, THREATENED)
+START = ("",) * len(TRANSDUCERS)
+TOLD = ("told", *START[1:])
+
+WEIGHTS = {INSULT: 0.4, "aimed insult": 0.9, LEARNED: 0.9, THREAT: 0.2, "aimed threat": 0.85,
+           "said insult": 0.3, "said threat": 0.1, "denied": 0.2}
+DENSE = 0.01       # unaimed insults per word that no ordinary prose has,
+DIFFERENT = 3      # if so many of them differ
+DENSE_WEIGHT = 0.9
 
 
 def compose(*transducers: Transducer) -> dict:
-    """One table {(states, class): (next states, weight)} of transducers that read each other's output."""
+    """One table {(states, class): (next states, weight, whether an insult is aimed at nobody)}.
+
+    Each transducer reads what the one before it writes.
+    """
     start = ("",) * len(transducers)
     table, todo = {}, [start]
     while todo:
         states = todo.pop()
-        for kind in (OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT):
+        for kind in KINDS:
             after, symbol = [], kind
             for transducer, state in zip(transducers, states):
                 state, symbol = transducer.step(state, symbol)
@@ -87,11 +116,11 @@ def compose(*transducers: Transducer) -> dict:
             after = tuple(after)
             if (after, OTHER) not in table and after not in todo and after != states:
                 todo.append(after)
-            table[states, kind] = after, WEIGHTS.get(symbol, 0.0)
+            table[states, kind] = after, WEIGHTS.get(symbol, 0.0), symbol == INSULT
     return table
 
 
-GRAMMAR = compose(REPORTED, NEGATED, AIMED)
+GRAMMAR = compose(*TRANSDUCERS)
 
 
 class Lexicon(dict):
@@ -104,26 +133,35 @@ class Lexicon(dict):
     def __missing__(self, word: str) -> tuple[str, float]:
         found = (KNOWN[word], 1.0) if word in KNOWN else (OTHER, 0.0)
         if found[0] == OTHER:
-            found = next(((INSULT, self.stems[word[:n]]) for n in STEM_CHARS if word[:n] in self.stems), found)
+            stem = next((word[:n] for n in STEM_CHARS if word[:n] in self.stems), None)
+            if stem:  # other forms of a known insult are as ambiguous as the word itself
+                known = any(w.startswith(stem) for w in CLASSES[INSULT].split())
+                found = (INSULT if known else LEARNED, self.stems[stem])
         if len(self) < MEMO_WORDS:
             self[word] = found
         return found
 
 
 def score(text: str | None, lexicon: Lexicon) -> float:
-    """0 to 1: one minus the product of what each clause leaves open; 0 without insult or threat."""
+    """0 to 1: the weight of the heaviest clause or of densely strewn insults; 0 without insult or threat."""
     lowered = (text or "").lower()
-    if not any(lexicon[w][0] in (INSULT, THREAT) for w in set(WORD.findall(lowered))):
+    if not any(lexicon[w][0] in (INSULT, LEARNED, THREAT) for w in set(WORD.findall(lowered))):
         return 0.0
-    clean = 1.0
+    # A quotation is a clause of its own that somebody said.
+    lowered = QUOTED.sub(lambda m: f"\nsaid {CLAUSE.sub(' ', m[0])}\n", NOT.sub(" not", lowered))
+    heaviest, n_words, strewn = 0.0, 0, []
     for clause in CLAUSE.split(lowered):
-        states, weight = ("",) * 3, 0.0
-        for word in WORD.findall(clause):
-            kind, strength = lexicon[word]
-            states, found = GRAMMAR[states, kind]
-            weight += found * strength
-        clean *= 1.0 - min(weight, 0.99)
-    return 1.0 - clean
+        words = WORD.findall(clause)
+        n_words += len(words)
+        classes = [lexicon[w] for w in words]
+        states = TOLD if any(kind == REPORT for kind, _ in classes) else START
+        for word, (kind, strength) in zip(words, classes):
+            states, weight, unaimed = GRAMMAR[states, kind]
+            heaviest = max(heaviest, weight * (strength or 1.0))
+            if unaimed:
+                strewn.append(word)
+    dense = min(1.0, len(strewn) / (DENSE * n_words), len(set(strewn)) / DIFFERENT)
+    return max(heaviest, DENSE_WEIGHT * dense)
 
 
 def _stems(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -170,6 +170,23 @@ def test_toxicity_reads_clauses():
     assert score["a fine day"] == score[""] == score[None] == 0
 
 
+def test_only_aimed_clauses_are_toxic_however_long_the_text():
+    # Made-up sentences.
+    clean = ["Take out the trash.", "He took the trash out.", "Your trash is full.", "A clown at the circus.",
+             "They kill bacteria.", "You can shoot at night.", "Smoke can hurt you.", "I won't hurt you.",
+             '"You are an idiot!" he shouted.', "You are an idiot, she said.", "You aren't a complete idiot."]
+    toxic = ["You idiot!", "They are such pathetic losers.", "I will hurt you."]
+    lexicon = toxicity_grammar.Lexicon({})
+    assert all(toxicity_grammar.score(t, lexicon) < 0.5 for t in clean)
+    assert all(toxicity_grammar.score(t, lexicon) >= toxicity_grammar.TOXIC for t in toxic)
+    long = " ".join(clean * 50)
+    assert toxicity_grammar.score(long, lexicon) < toxicity_grammar.TOXIC
+    assert toxicity_grammar.score(f"{long} {toxic[0]}", lexicon) >= toxicity_grammar.TOXIC
+    strewn = " ".join(prose(i, 30) + f" {w} " + prose(i + 9, 9) for i, w in enumerate(["moron", "scum", "loser", "idiot"]))
+    assert toxicity_grammar.score(strewn, lexicon) >= toxicity_grammar.TOXIC
+    assert toxicity_grammar.score(f"{strewn} {prose(1, 2000)}", lexicon) < 0.5
+
+
 def test_toxic_stems_are_learned_from_labels(spark, empty):
     rows = [(i, prose(i, 40) + (f" zorblax{WORDS[i % 14]}" if i % 4 == 0 else "")) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(1, None)], "doc_id long, toxic int")
