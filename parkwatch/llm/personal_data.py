@@ -29,7 +29,13 @@ EMAIL_USER = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b")
+# As far as an account number may reach; the words after it can look like more of it.
+ACCOUNT = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+ACCOUNT_LENGTHS = {country: int(length) for length, countries in (line.split(":") for line in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST",
+    "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA",
+    "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 # Score of a confirmed span without context, and the words before it that raise it.
@@ -70,6 +76,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = m.end()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of their country's length; of unlisted countries, the longest whole words that pass the check."""
+    free = 0
+    for m in ACCOUNT.finditer(text):
+        start, stop = m.span(1)
+        if start < free:
+            continue
+        ends = [i + 1 for i in range(start, stop) if text[i] != " "]
+        length = ACCOUNT_LENGTHS.get(text[start:start + 2])
+        for end in ends[length - 1:length] if length else ends[:13:-1]:
+            after = text[end:end + 1]
+            if not (after.isalnum() or after == "_") and mod97(text[start:end].replace(" ", "")):
+                yield start, end
+                free = end
+                break
+
+
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         for start, end in _emails(text):
@@ -84,9 +107,8 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in ACCOUNT.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "account", *m.span()
+    for start, end in _accounts(text):
+        yield "account", start, end
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", *m.span()
 

@@ -237,6 +237,16 @@ def test_personal_data_spans():
     assert personal_data.find_spans("a" * 200_000 + "1" * 200_000 + "@") == []
 
 
+def test_account_numbers_end_where_the_next_word_starts():
+    # Public example numbers and one made up for a country that does not exist.
+    for account in ("DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "ZZ33 1234 5678 9012 345"):
+        for after in ("", " Please", " BIC COBADEFF", " 2024 12", " I", ", then", " GB82WEST12345698765432"):
+            found = [account + after, *personal_data.find_spans(account + after)]
+            assert found[1][:3] == ("account", 0, len(account)), found
+            assert len([s for s in found[1:] if s[0] == "account"]) == 1 + after.startswith(" GB"), found
+    assert personal_data.find_spans("DE89370400440532013000X") == []
+
+
 def test_nearest_vectors_reach_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 32)).astype(np.float32)
