@@ -7,7 +7,8 @@ a smaller id.  Equal strings have to meet in one task first:
    smallest hash.  Neighbouring strings mostly share their anchor and travel
    together, as one piece of text.
 2. Anchors of a single document cannot repeat; only pieces with shared anchors
-   go on.
+   go on.  Of equal pieces in a block only those of the smallest document do: the
+   others repeat it from end to end.
 3. The pieces of a bucket of anchors are sorted as one collection, column by
    column from their ends: each round puts one more symbol of every piece before
    its suffixes, and the order follows from the collection's Burrows-Wheeler
@@ -174,6 +175,16 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
                          "shared": [np.packbits(b).tobytes() for b in bits]})
 
 
+def _repeat_within(data: np.ndarray, start: np.ndarray, count: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which pieces stand in a smaller document of the same block too."""
+    text, names = data.tobytes(), {}
+    name = np.fromiter((names.setdefault(text[a:b], len(names))
+                        for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist())), np.int64, len(start))
+    least = np.full(len(names), NO_ID)
+    np.minimum.at(least, name, doc)
+    return doc > least[name]
+
+
 def _shared_pieces(buckets: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,10 +202,14 @@ def _shared_pieces(buckets: int):
                 place = np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)
                 keep = wanted[place] == anchor
                 start, count, anchor = start[keep], count[keep], anchor[keep]
-                order, names, cuts = _by_bucket(anchor, buckets)
-                start, count = start[order], count[order]
                 doc = ids[np.searchsorted(ends, start, side="right")]
-                out = []
+                gone = _repeat_within(data, start, count, doc)
+                # Already answered: a bucket of its own, below zero, and no text.
+                out = [(row.block, -1 - (row.block & NO_ID), start[gone].astype(np.uint32).tobytes(),
+                        count[gone].astype(np.uint8).tobytes(), None, None)] if gone.any() else []
+                start, count, anchor, doc = start[~gone], count[~gone], anchor[~gone], doc[~gone]
+                order, names, cuts = _by_bucket(anchor, buckets)
+                start, count, doc = start[order], count[order], doc[order]
                 for name, a, b in zip(names, cuts, cuts[1:]):
                     text = data[_spread(start[a:b], count[a:b] + LENGTH - 1)]
                     out.append((row.block, name, start[a:b].astype(np.uint32).tobytes(),
@@ -263,6 +278,8 @@ def collections(texts: list[bytes]) -> list[np.ndarray]:
 
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """For the pieces of one bucket, by block: stretches of strings that a smaller document has too."""
+    if rows["text"].isna().all():
+        return rows[["block", "starts", "counts"]]
     counts = [np.frombuffer(x, np.uint8).astype(np.int64) for x in rows["counts"]]
     count, doc = np.concatenate(counts), np.concatenate([np.frombuffer(x, np.int64) for x in rows["docs"]])
     start = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["starts"]]).astype(np.int64)

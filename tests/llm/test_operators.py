@@ -5,7 +5,9 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
+import zstandard
 
 from parkwatch.llm import (chat_format, decontamination, language_kernel, permutation_index, personal_data,
                            repeated_passages, sharding, simhash, toxicity_grammar, unigram_pieces)
@@ -101,6 +103,16 @@ def test_repeated_bytes_equal_brute_force(docs, empty, texts):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_copies_in_a_block_are_sent_once():
+    text = prose(1, 300)
+    rows = pd.DataFrame({"id": range(500), "text": [text] * 500})
+    block = next(repeated_passages._blocks(iter([rows])))
+    shared = repeated_passages._shared(pd.concat(repeated_passages._anchors(1)(iter([block]))))
+    block["answers"] = [shared[["bucket", "shared"]].to_dict("records")]
+    sent = pd.concat(repeated_passages._shared_pieces(1)(iter([block])))
+    assert sum(len(zstandard.decompress(t)) for t in sent["text"].dropna()) < 10 * len(text)
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs, empty, texts, monkeypatch):
     base = texts[0][1].split(" ")
     items = [(1, " ".join(base[40:75])), (1, " ".join(base[40:75])), (2, "ONE"), (3, None), (4, "..."),
