@@ -6,6 +6,10 @@ segment.  A query adds up the files of its own nearest pivots, which ranks
 vectors by footrule distance between the orders, and the best ranked share of
 each segment is scored on the original vectors.
 
+The order of pivots tells a vector's direction, not its length, which inner
+products grow with.  Vectors of unequal length are therefore ranked within bands
+of length, and longer bands get a larger part of the share.
+
 Every vector is indexed; pivots come from a bounded sample.  On 64-dimensional
 vectors without clusters the defaults find 95 % of the true neighbours.
 """
@@ -25,6 +29,8 @@ PIVOTS = 256
 PREFIX = 64            # nearest pivots that represent a vector
 SHARE = 0.15           # of each segment that is scored exactly
 LEAST_SCORED = 400     # rows of a segment scored exactly, at least
+BANDS = 16             # of vector length in a segment
+EQUAL_LENGTHS = 1.01   # lengths that differ by no more than this factor are one band
 SEGMENT_ROWS = 1 << 14
 QUERIES_AT_ONCE = 4096
 PIVOT_SAMPLE = 4 * PIVOTS
@@ -38,6 +44,20 @@ def closeness(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarra
     return out
 
 
+def length_bands(vectors: np.ndarray, scored: int) -> list[tuple[np.ndarray, int]]:
+    """Rows of each band of length, longest first, and how many of them to score: by their squared lengths."""
+    squares = np.square(vectors, dtype=np.float64).sum(axis=1)
+    if squares.max() <= EQUAL_LENGTHS ** 2 * squares.min():
+        return [(np.arange(len(vectors)), scored)]
+    bands, weight = [], squares.sum()
+    for rows in np.array_split(np.argsort(-squares, kind="stable"), min(BANDS, len(vectors))):
+        part = squares[rows].sum()
+        most = min(len(rows), scored, int(np.ceil(scored * min(1.0, part / weight)))) if weight > 0 else 0
+        bands.append((np.sort(rows), most))
+        scored, weight = scored - most, weight - part
+    return [(rows, most) for rows, most in bands if most]
+
+
 class Segment:
     """An index over some of the vectors: their ids, and a file per pivot."""
 
@@ -46,6 +66,7 @@ class Segment:
         self.ids, self.vectors = ids[order], vectors[order]
         self.files = np.ascontiguousarray(closeness(self.vectors, pivots, prefix).T)
         self.scored = min(len(ids), max(LEAST_SCORED, int(SHARE * len(ids))))
+        self.bands = length_bands(self.vectors, self.scored)
         self.last = np.arange(len(ids) - 1, -1, -1)
 
     def search(self, query: int, vector: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +75,8 @@ class Segment:
         # The footrule distance of two orders is a constant less twice this sum.
         common = np.minimum(self.files[used], near[used, None]).sum(axis=0, dtype=np.int64)
         rank = common * len(self.ids) + self.last
-        rows = (np.argpartition(-rank, self.scored - 1)[:self.scored] if self.scored < len(rank)
-                else np.arange(len(rank)))
+        rows = (np.concatenate([band[np.argpartition(-rank[band], most - 1)[:most]] for band, most in self.bands])
+                if self.scored < len(rank) else np.arange(len(rank)))
         rows = rows[self.ids[rows] != query]
         rough = self.vectors[rows] @ vector
         if len(rows) > k:  # all that single precision can't tell from the k-th go on

@@ -275,3 +275,21 @@ def test_nearest_vectors_reach_recall(spark):
         assert np.allclose(group.sort_values("rank").score, scores[group.sort_values("rank").vec_id])
     assert hits >= 0.9 * len(found)
     assert permutation_index.nearest(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0, 0.2, 0.5, 1])
+def test_recall_does_not_depend_on_equal_lengths(spread):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(8192, 64))
+    vectors *= np.exp(spread * rng.normal(size=(8192, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = vectors.astype(np.float32)
+    pivots = vectors[:permutation_index.PIVOTS]
+    segment = permutation_index.Segment(np.arange(8192), vectors, pivots, permutation_index.PREFIX)
+    near = permutation_index.closeness(vectors[-100:], pivots, permutation_index.PREFIX)
+    hits = 0
+    for query, order in zip(range(8092, 8192), near):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        found, _ = segment.search(query, vectors[query], order, 20)
+        hits += len(set(np.argsort(-scores)[:20]) & set(found))
+    assert hits >= 0.9 * 2000
