@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkwatch.llm import (decontamination, language_kernel, permutation_index, personal_data, repeated_passages,
-                           sharding, simhash, toxicity_grammar, unigram_pieces)
-from parkwatch.llm.common import documents, prepare
+from parkwatch.llm import (decontamination, language_kernel, periodic_runs, permutation_index, personal_data,
+                           repeated_passages, sharding, simhash, toxicity_grammar, unigram_pieces, url_filter,
+                           vector_codes)
+from parkwatch.llm.common import documents, prepare, stored
+from parkwatch.llm.url_filter import Rule
+from parkwatch.operators.joins import join_small
 from parkwatch.sources.tables import read_table
 
 SHARDS = 24
 
+# Which addresses are allowed or blocked whatever their words are.
+URL_RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
+
 
 def tokenizer_file() -> str:
     """The vocabulary in the folder that TOKENIZER_DIR names."""
@@ -95,3 +103,36 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return permutation_index.nearest(read_table(spark, tables_dir, "embeddings"))
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the address of each page is allowed or blocked, and by which rule."""
+    pages = read_table(spark, tables_dir, "pages")
+    return url_filter.judge_urls(pages, stored(url_filter.count_words(pages), "page-words"), URL_RULES)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in each document, the one with most periods, and what is left without repetitions."""
+    prepare(docs.sparkSession)
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("f")).select("doc_id", "f.*")
+    # More periods first: a/p > b/q if a*q > b*p; equal ones stay in order of start, then period.
+    best = F.try_element_at(F.array_sort("runs", lambda a, b: F.coalesce(
+        F.nullif(F.signum(b["length"] * a["period"] - a["length"] * b["period"]).cast("int"), F.lit(0)),
+        F.nullif(F.signum(a["start"] - b["start"]).cast("int"), F.lit(0)),
+        F.signum(a["period"] - b["period"]).cast("int"))), F.lit(1))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of each vector, its error and that of all vectors with its label."""
+    coded, codebooks = vector_codes.compress(read_table(spark, tables_dir, "embeddings"), keep=["label"])
+    coded = stored(coded, "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (join_small(coded, labels, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
