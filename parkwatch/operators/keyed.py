@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkwatch.operators.positions import span as span_of
 from parkwatch.session import ensure_checkpoint_dir
 
 # Width of one span of the order axis in ``with_previous``.  Sequence numbers
@@ -40,9 +41,9 @@ def with_previous(df: DataFrame, key: str, order: str, value: str, out: str,
                   span: int = DEFAULT_ORDER_SPAN) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same ``key`` by ``order`` (NULL for the first).
 
-    ``order`` must be a non-null integer column, unique within a key.
+    ``order`` must be a non-null integer or stream position, unique within a key.
     """
-    d = df.withColumn("_span", F.floor(F.col(order) / F.lit(span)))
+    d = df.withColumn("_span", span_of(df, order, span))
     w = Window.partitionBy(key, "_span").orderBy(order)
     d = (d.withColumn("_prev_in_span", F.lag(value).over(w))
           .withColumn("_first_in_span", F.row_number().over(w) == 1)

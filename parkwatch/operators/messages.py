@@ -17,27 +17,13 @@ from parkwatch.schemas import ALERT_CODE, LEGACY_ALERT_CODE, MESSAGE_FIELDS, STO
 DECODED_COLUMNS = ("seq", "ingest_epoch") + MESSAGE_FIELDS
 
 
-def distinct_records(envelopes: DataFrame, horizon: str | None = None) -> DataFrame:
+def distinct_records(envelopes: DataFrame) -> DataFrame:
     """One record per seq; re-delivered copies of a record are identical rows, so any copy will do.
 
-    On a table this is a whole-row ``distinct``: a hash aggregate with
-    map-side partial aggregation, so copies collapse before the shuffle and
-    nothing is sorted.  On a stream it keeps one state entry per seq (the seq
-    alone, not the row), for as long as the stream runs.
-
-    ``horizon`` (streams only, for example ``"48 hours"``) bounds that state
-    when the broker cannot re-deliver a record later than that after its first
-    arrival: copies are then matched on arrival time, and state older than the
-    horizon is dropped.  It looks at arrival time only, never at the message
-    time, so years-old tickets are not affected.
+    A whole-row ``distinct`` is a hash aggregate with map-side partial
+    aggregation, so copies collapse before the shuffle and nothing is sorted.
     """
-    if not envelopes.isStreaming:
-        return envelopes.distinct()
-    if horizon is None:
-        return envelopes.dropDuplicates(["seq"])
-    arrival = F.timestamp_seconds(F.col("ingest_epoch")).alias("_arrival")
-    return (envelopes.select("*", arrival).withWatermark("_arrival", horizon)
-                     .dropDuplicatesWithinWatermark(["seq"]).drop("_arrival"))
+    return envelopes.distinct()
 
 
 def with_decoded(envelopes: DataFrame, value_col: str = "value") -> DataFrame:

@@ -15,10 +15,6 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Keyed streaming state (de-duplication, upserts) lives in RocksDB on executor
-# disks, not in the JVM heap, so it can grow past memory.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints.
@@ -50,27 +46,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/parkwatch/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a provider.
-
-    With changelog checkpointing each micro-batch uploads only the state
-    changes, not new RocksDB files, which keeps commits short as state grows.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-    if spark.conf.get(changelog, None) is None:
-        spark.conf.set(changelog, "true")
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
-    Only the few Python-side operators (the streaming change feed's state
-    function, notifiers) need it; when the package is installed on the
-    cluster this adds a copy that shadows nothing else.
+    Only the few Python-side operators (notifiers, text operators) need it;
+    when the package is installed on the cluster this adds a copy that shadows
+    nothing else.
     """
     import os
     import zipfile

@@ -5,42 +5,68 @@
   caller's notifier with its key (id, seq);
 * ``run_storage_consumer`` stores every valid message as a write to the
   message table, with key and expiry;
-* ``run_upsert_consumer``  keeps the current item per id in Spark's state
-  store and appends each batch's changed items; ``run_topic_storage_consumer``
-  does so for the legacy topic;
+* ``run_upsert_consumer``  keeps the message table at one row per id, the
+  newest write; ``run_topic_storage_consumer`` does so for the legacy topic;
 * ``run_change_feed_consumer`` stores the writes as well and emits an
   INSERT/MODIFY row for each write that changes its item, in whatever order
-  the writes arrive.
-
-No consumer interprets the message time, so there is no event-time
-watermark: years-old tickets flow like live messages.  Re-delivered records
-count once: the alerter keeps the seq of alerts and rejects as keyed state, and
-the storing consumers look in the table they wrote.  Invalid records go to a
-rejects table with a reason.  Every output is written per micro-batch to a
-folder named by the batch id, so a retried batch replaces its own output.
+  the writes arrive;
+* ``run_statistics_consumer`` stores the writes and keeps the counts of the
+  summary report up to date.
+
+Each consumer keeps its tables below one output folder (see
+``streaming.tables``) and changes all of them at once, batch by batch; read them
+with ``read_batches``.  Records are recognised by their place in the stream, so one
+that is delivered again counts once, however late it comes.  Invalid records go to
+a rejects table with a reason.  No consumer interprets the message time, so there
+is no event-time watermark: years-old tickets flow like live messages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parkwatch.functions.dates import ticket_month
 from parkwatch.operators import messages as msg
 from parkwatch.operators import topic as tp
 from parkwatch.operators.keyed import last_per_key, with_previous
-from parkwatch.operators.rows import select_where
 from parkwatch.operators.table import item_image
-from parkwatch.schemas import ALERT_CODE, ITEM_FIELDS, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_ROW
+from parkwatch.schemas import ALERT_CODE, ITEM_IMAGE, LEGACY_ALERT_CODE
 from parkwatch.session import ship_package
 from parkwatch.sinks.console import print_rows
-from parkwatch.streaming.runner import start, write_batch, write_batch_outputs
-from parkwatch.streaming.written import MERGE_EVERY, append_new, id_part, seq_part
+from parkwatch.streaming.expiry import expiry_day
+from parkwatch.streaming.notify import Notifier, deliver
+from parkwatch.streaming.runner import start
+from parkwatch.streaming.tables import BUCKETS, MERGE_FOLDERS, BatchTables, read_batches
 
-# Called on executors with the rows (id, seq, body) of one partition of a batch.
-Notifier = Callable[[Iterable[Row]], None]
+# One batch's changes to the tables of a consumer.
+Step = Callable[[DataFrame, BatchTables], None]
+
+
+def _run(records: DataFrame, out: str, checkpoint: str, step: Step, after: Step | None = None,
+         from_newest: bool = False, merge_folders: int = MERGE_FOLDERS, **start_args) -> StreamingQuery:
+    """Apply ``step`` to each batch once and commit; ``after`` follows the commit, again if it was interrupted.
+
+    With ``from_newest`` the first start leaves out what is in the stream by then;
+    later starts go on where the consumer stopped.
+    """
+    tables = BatchTables(records.sparkSession, out, checkpoint, merge_folders)
+    if from_newest and not tables.state.get("joined"):
+        # Batches that nothing reads move the progress past the backlog.
+        start(records.writeStream.foreachBatch(lambda batch, batch_id: None), checkpoint).awaitTermination()
+        tables.join()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if tables.begin(batch, batch_id):
+            step(batch, tables)
+            tables.commit()
+        if after is not None:
+            after(batch, tables)
+
+    return start(records.writeStream.foreachBatch(process), checkpoint, **start_args)
 
 
 def alert_rows(decoded: DataFrame, code: str = ALERT_CODE) -> DataFrame:
@@ -50,106 +76,94 @@ def alert_rows(decoded: DataFrame, code: str = ALERT_CODE) -> DataFrame:
 
 
 def run_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str = ALERT_CODE,
-                       notifier: Notifier | None = None, dedup_horizon: str | None = None,
-                       **start_args) -> StreamingQuery:
-    """Raise alerts from a record stream into ``out``/alerts; rejects into ``out``/rejects.
+                       notifier: Notifier | None = None, **start_args) -> StreamingQuery:
+    """Raise alerts from a record stream into the table ``alerts``; invalid records go to ``rejects``.
 
-    Only alerts and rejects, a few percent of the stream, enter the state that
-    recognises re-deliveries; ``dedup_horizon`` bounds it (see ``distinct_records``).
+    ``notifier`` gets the alerts of each batch after they are stored (see ``notify.deliver``).
     """
-    kept = select_where(msg.with_decoded(records),
-                        F.col("_msg.reason").isNotNull() | (F.col("_msg.violationCode") == F.lit(code)),
-                        *[F.col(c) for c in ("seq", "ingest_epoch", "value", "_msg")])
-    decoded = msg.distinct_records(kept, dedup_horizon)
     if notifier is not None:
         ship_package(records.sparkSession)
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(msg.rejected_records(batch), f"{out}/rejects", batch_id)
-        write_batch(alert_rows(batch, code), f"{out}/alerts", batch_id)
+    def raise_alerts(batch: DataFrame, tables: BatchTables) -> None:
+        # Only alerts and rejects, a few percent of the stream, keep their content.
+        kept = F.filter(F.array(F.struct("ingest_epoch", "value", "_msg")),
+                        lambda _: F.col("_msg.reason").isNotNull() | (F.col("_msg.violationCode") == F.lit(code)))
+        batch = msg.with_decoded(batch).select("seq", kept.alias("kept")).persist()
+        decoded = tables.unseen(batch.where(F.size("kept") > 0)).select("seq", F.inline("kept")).distinct()
+        tables.append("rejects", msg.rejected_records(decoded))
+        tables.append("alerts", alert_rows(decoded, code), deliver=notifier is not None)
+        tables.mark_seen(batch)
         batch.unpersist()
-        if notifier is not None:
-            written = batch.sparkSession.read.parquet(f"{out}/alerts/batch_id={batch_id}")
-            written.select("id", "seq", "body").foreachPartition(notifier)
 
-    return start(decoded.writeStream.foreachBatch(deliver), checkpoint, **start_args)
+    def notify(_: DataFrame, tables: BatchTables) -> None:
+        for batch_id, alerts in tables.undelivered():
+            deliver(alerts, notifier, f"{out}/delivered/{batch_id}")
+            tables.delivered()
+
+    return _run(records, out, checkpoint, raise_alerts, notify if notifier is not None else None, **start_args)
 
 
-def _store_rejects(decoded: DataFrame, out: str, batch_id: int, merge_every: int = MERGE_EVERY) -> None:
-    append_new(msg.rejected_records(decoded), f"{out}/rejects", batch_id, seq_part(), merge_every=merge_every)
+def _new_writes(batch: DataFrame, tables: BatchTables, paired: bool) -> DataFrame:
+    """The batch's valid records as writes, those that came before left out; stores the rejects."""
+    fresh = tables.unseen(batch)
+    tables.append("rejects", msg.rejected_records(fresh).distinct())
+    return msg.to_stored_writes(msg.valid_messages(fresh), paired=paired).distinct()
 
 
 def run_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                         merge_every: int = MERGE_EVERY, **start_args) -> StreamingQuery:
-    """Store every valid message as a write in ``out``/message_table; rejects into ``out``/rejects.
+                         **start_args) -> StreamingQuery:
+    """Store every valid message as a write in the table ``message_table``; invalid records go to ``rejects``.
 
-    Re-deliveries are recognised however late they come, by the stored seqs of
-    the ranges that a batch touches.
+    Writes lie together by the day they expire (see ``expiry.purge_expired``).
     """
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _store_rejects(batch, out, batch_id, merge_every)
-        append_new(msg.to_stored_writes(msg.valid_messages(batch), paired=paired),
-                   f"{out}/message_table", batch_id, seq_part(), merge_every=merge_every)
+    def store(batch: DataFrame, tables: BatchTables) -> None:
+        batch = msg.with_decoded(batch).persist()
+        tables.append("message_table", _new_writes(batch, tables, paired), part=expiry_day(F.col("ttl")))
+        tables.mark_seen(batch)
         batch.unpersist()
 
-    return start(msg.with_decoded(records).writeStream.foreachBatch(store), checkpoint, **start_args)
-
-
-def _keep_newest(rows: DataFrame, order: tuple[str, ...], out: str, checkpoint: str, **start_args) -> StreamingQuery:
-    """Write the rows that are newest of their item by ``order``, and each rejected record once.
-
-    The merge happens in the state store (one entry per id, the newest write
-    so far), so it is independent of arrival order and re-delivery.
-    """
-    rejected = F.col("reason").isNotNull()
-    newest = rows.groupBy(F.when(~rejected, F.col("id")).alias("item"), F.when(rejected, F.struct(*order)).alias("record")).agg(
-        F.max(F.struct(*order, *[c for c in rows.columns if c not in order])).alias("row")).select("row.*")
-    return start(newest.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: write_batch_outputs(b, f"{out}/records", i)), checkpoint, **start_args)
+    return _run(records, out, checkpoint, store, **start_args)
 
 
 def run_upsert_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                        **start_args) -> StreamingQuery:
-    """Merge each batch into the current items: per id the write with the largest seq.
+                        buckets: int = BUCKETS, **start_args) -> StreamingQuery:
+    """Merge each batch into ``message_table``: one row per id, the write with the largest seq."""
+    def merge(batch: DataFrame, tables: BatchTables) -> None:
+        batch = msg.with_decoded(batch).persist()
+        tables.upsert("message_table", _new_writes(batch, tables, paired), "id", ["seq"], buckets)
+        tables.mark_seen(batch)
+        batch.unpersist()
 
-    Each batch appends the items it changed and the invalid records to
-    ``out``/records; ``read_current`` gives one row per id.
-    """
-    return _keep_newest(msg.stored_or_rejected(msg.with_decoded(records), paired=paired), ("seq",),
-                        out, checkpoint, **start_args)
+    return _run(records, out, checkpoint, merge, **start_args)
 
 
-def run_topic_storage_consumer(topic_records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                               **start_args) -> StreamingQuery:
+def run_topic_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
+                               buckets: int = BUCKETS, **start_args) -> StreamingQuery:
     """``run_upsert_consumer`` for the legacy topic: per id the write with the latest record time."""
-    return _keep_newest(tp.stored_or_rejected_records(topic_records, paired=paired), tp.RECORD_ORDER,
-                        out, checkpoint, **start_args)
+    def merge(batch: DataFrame, tables: BatchTables) -> None:
+        decoded = tp.stored_or_rejected_records(tables.unseen(batch), paired=paired).distinct().persist()
+        tables.append("rejects", decoded.where("output = 'rejects'").select(*tp.RECORD_ORDER, "ingest_epoch", "value", "reason"))
+        writes = decoded.where("output = 'message_table'").drop("output", "value", "reason")
+        tables.upsert("message_table", writes, "id", tp.RECORD_ORDER, buckets)
+        tables.mark_seen(batch)
+        decoded.unpersist()
 
+    return _run(records, out, checkpoint, merge, **start_args)
 
-def read_current(spark: SparkSession, out: str, order: dict[str, str]) -> DataFrame:
-    """Current items that a merging consumer wrote to ``out``, one row per id.
 
-    ``order`` names the columns that order writes, with their types.
-    """
-    fields = [f"{name} {kind}" for name, kind in order.items()] + [
-        f"{f.name} {f.dataType.simpleString()}" for f in STORED_ROW.fields if f.name not in order]
-    written = spark.read.schema(", ".join([*fields, "output string"])).parquet(f"{out}/records")
-    return last_per_key(written.where("output = 'message_table'"), ["id"], list(order)).drop("output", "batch_id")
-
-
-def _changes_around(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+def _changes_around(fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Changes made by ``fresh`` writes, and the changes that now differ for the writes right after them.
 
     A late write becomes the predecessor of a write whose change was already
     emitted.  That change is emitted again with its new old image, or with a
     NULL ``op`` if the two images are equal and it is no change any more.
     """
-    known = earlier.join(fresh.select("id").distinct(), "id", "left_semi")
-    writes = known.select("id", "seq", F.struct(item_image().alias("image"), F.lit(False).alias("fresh")).alias("now"))
-    writes = writes.unionAll(fresh.select(
-        "id", "seq", F.struct(item_image().alias("image"), F.lit(True).alias("fresh")).alias("now")))
+    def images(writes: DataFrame, new: bool) -> DataFrame:
+        return writes.select("id", "seq", F.struct(item_image().alias("image"), F.lit(new).alias("fresh")).alias("now"))
+
+    writes = images(fresh, True)
+    if earlier is not None:
+        writes = writes.unionAll(images(earlier, False))
     pairs = with_previous(writes, "id", "seq", "now", "before")
     op = (F.when(F.col("before").isNull(), F.lit("INSERT"))
            .when(~F.col("before.image").eqNullSafe(F.col("now.image")), F.lit("MODIFY")))
@@ -158,53 +172,93 @@ def _changes_around(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
                                        F.col("now.image").cast(ITEM_IMAGE).alias("new"))
 
 
+def _newest_changes(changes: DataFrame) -> DataFrame:
+    return last_per_key(changes, ["id", "seq"], ["batch_id"])
+
+
 def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
-                             merge_every: int = MERGE_EVERY, **start_args) -> StreamingQuery:
-    """Store the stream and emit the message table's change stream into ``out``/changes.
-
-    Writes go to ``out``/message_table and invalid records to ``out``/rejects,
-    as the storage consumer does, so the stream is decoded once for both.  The
-    table is kept in buckets of the id; a batch compares its writes with the
-    stored writes of the same ids.  Records may arrive in any order and again:
-    read the result with ``read_changes``, which takes the newest version of
-    each change.
+                             **start_args) -> StreamingQuery:
+    """Store the stream and emit the message table's change stream into the table ``changes``.
+
+    Writes go to ``message_table``, sorted by id, and invalid records to ``rejects``,
+    as the storage consumer does.  A batch looks up the stored writes of its own ids,
+    so its cost follows the batch and not the table.  Records may arrive in any order
+    and again: read the result with ``read_changes``.
     """
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _store_rejects(batch, out, batch_id, merge_every)
-        fresh, earlier = append_new(
-            msg.to_stored_writes(msg.valid_messages(batch), paired=paired), f"{out}/message_table", batch_id,
-            id_part(), key=("id", "seq"), lookup=("seq", *ITEM_FIELDS), merge_every=merge_every)
-        write_batch(_changes_around(fresh, earlier), f"{out}/changes", batch_id)
+    def emit(batch: DataFrame, tables: BatchTables) -> None:
+        batch = msg.with_decoded(batch).persist()
+        writes = _new_writes(batch, tables, paired).persist()
+        earlier = tables.lookup("message_table", "id", writes)
+        changes = _changes_around(writes, earlier).withColumn("batch_id", F.lit(tables.batch_id).cast("long"))
+        tables.append("changes", changes, merge=_newest_changes)
+        tables.append("message_table", writes, sort=("id", "seq"))
+        tables.mark_seen(batch)
+        writes.unpersist()
         batch.unpersist()
 
-    return start(msg.with_decoded(records).writeStream.foreachBatch(emit), checkpoint, **start_args)
+    return _run(records, out, checkpoint, emit, **start_args)
 
 
-def read_changes(changes: DataFrame) -> DataFrame:
+def read_changes(spark: SparkSession, out: str) -> DataFrame:
     """The change stream in its newest version: id, seq, op, old, new, one row per change."""
-    newest = last_per_key(changes, ["id", "seq"], ["batch_id"])
+    newest = _newest_changes(read_batches(spark, out, "changes"))
     return newest.where(F.col("op").isNotNull()).select("id", "seq", "op", "old", "new")
 
 
-def run_topic_alert_consumer(topic_records: DataFrame, out: str, checkpoint: str,
-                             code: str = LEGACY_ALERT_CODE, show: bool = True,
-                             **start_args) -> StreamingQuery:
+def _tally(changes: DataFrame) -> DataFrame:
+    """By how much changed items (``before`` and ``now``) change the count of each group."""
+    sides = F.array(F.struct(F.lit(-1).cast("long").alias("n"), F.col("before").alias("row")),
+                    F.struct(F.lit(1).cast("long").alias("n"), F.col("now").alias("row")))
+    rows = changes.select(F.inline(sides)).where("row IS NOT NULL").select("n", "row.*")
+    groups = F.array(*[F.struct(F.lit(name).alias("statistic"), F.col(column).cast("string").alias("value"))
+                       for name, column in (("drone", "droneId"), ("month", "month"), ("violation", "violationCode"))])
+    return _summed(rows.select("n", F.inline(groups)).where("value IS NOT NULL"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("statistic", "value").agg(F.sum("n").alias("n")).where("n <> 0")
+
+
+def run_statistics_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
+                            buckets: int = BUCKETS, **start_args) -> StreamingQuery:
+    """Store the stream as the storage consumer does, and count the current items after each batch.
+
+    A write that replaces an item takes the item's old groups back and adds its new
+    ones, so no batch counts the whole table.  Read the counts with ``read_statistics``.
+    """
+    def count(batch: DataFrame, tables: BatchTables) -> None:
+        batch = msg.with_decoded(batch).persist()
+        writes = tables.append("message_table", _new_writes(batch, tables, paired))
+        items = writes.select("id", "seq", "droneId", ticket_month(F.col("time")).alias("month"), "violationCode")
+        tables.append("counts", _tally(tables.upsert("items", items, "id", ["seq"], buckets)), merge=_summed)
+        tables.mark_seen(batch)
+        batch.unpersist()
+
+    return _run(records, out, checkpoint, count, **start_args)
+
+
+def read_statistics(spark: SparkSession, out: str) -> DataFrame:
+    """Current items per drone, month of ticket date and violation code: statistic, value, n."""
+    return _summed(read_batches(spark, out, "counts"))
+
+
+def run_topic_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str = LEGACY_ALERT_CODE,
+                             show: bool = True, **start_args) -> StreamingQuery:
     """Legacy alerter: decode topic records, alert on ``code``, print alerts; rejects quarantined."""
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def raise_alerts(batch: DataFrame, tables: BatchTables) -> None:
         batch = batch.persist()
-        write_batch(tp.topic_rejects(batch), f"{out}/rejects", batch_id)
-        valid = tp.decode_topic_records(batch)
-        alerts = msg.with_alert_body(msg.filter_alerts(valid, code)).select("partition", "offset", "body")
-        write_batch(alerts, f"{out}/alerts", batch_id)
+        fresh = tables.unseen(batch)
+        tables.append("rejects", tp.topic_rejects(fresh).distinct())
+        alerts = msg.with_alert_body(msg.filter_alerts(tp.decode_topic_records(fresh), code))
+        written = tables.append("alerts", alerts.select("partition", "offset", "body").distinct())
+        tables.mark_seen(batch)
         batch.unpersist()
         if show:
-            print_rows(batch.sparkSession.read.parquet(f"{out}/alerts/batch_id={batch_id}"))
+            print_rows(written)
 
-    return start(topic_records.writeStream.foreachBatch(deliver), checkpoint, **start_args)
+    return _run(records, out, checkpoint, raise_alerts, **start_args)
 
 
 def run_copy(records: DataFrame, out: str, checkpoint: str, **start_args) -> StreamingQuery:
     """Append every record of a stream to the Parquet folder ``out`` (exactly once, via the file sink)."""
     return start(records.writeStream.format("parquet").option("path", out), checkpoint, **start_args)
-

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkwatch.operators.positions import kafka_position
 from parkwatch.operators.topic import topic_envelopes
 from parkwatch.schemas import TOPIC_RECORD, WIRE_RECORD
 
@@ -34,9 +35,9 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def kafka_envelopes(raw: DataFrame) -> DataFrame:
-    """Kafka records as stream records; offsets repeat between partitions, so ``seq`` holds both."""
-    seq = F.shiftleft("offset", 16) + F.col("partition")
-    return raw.select(seq.alias("seq"), F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
+    """Kafka records as stream records, ordered by arrival, partition and offset together."""
+    return raw.select(kafka_position(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("seq"),
+                      F.unix_seconds(F.col("timestamp")).alias("ingest_epoch"),
                       F.col("key").cast("string").alias("partition_key"), F.col("value").cast("string").alias("value"))
 
 
@@ -47,9 +48,11 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     """Subscribe to the message stream: rows (seq, ingest_epoch, partition_key, value), not decoded.
 
     ``starting`` is the start position: ``earliest``, an arrival time in epoch
-    seconds, or for brokers also ``latest``.  Connectors other than ``kafka``
-    name their columns differently; ``columns`` gives a SQL expression over
-    them for each of the four (a ``seq`` must be unique and grow with arrival).
+    seconds, or for brokers also ``latest`` (consumers can start at the newest record
+    of any source with ``from_newest``).  From Kafka, ``seq`` is a struct of arrival
+    time, partition and offset.  Other connectors name their columns differently;
+    ``columns`` gives a SQL expression over them for each of the four (a ``seq`` must
+    be unique and grow with arrival).
     """
     options = dict(options or {})
     since = starting if isinstance(starting, int) else None

@@ -1,7 +1,7 @@
 """The whole way from files on disk, through the command line."""
 
 from parkwatch.__main__ import main
-from parkwatch.sinks.tables import read_message_table
+from parkwatch.streaming.tables import read_batches
 
 from .fixtures import DUMP_LINES, TICKET_CSV, TICKET_CSV_REORDERED
 
@@ -13,13 +13,17 @@ def test_tickets_from_files_to_table_with_a_restart(spark, tmp_path, capsys):
     def load_and_store():
         main(["load_ticket_files", str(archive), str(stream)])
         main(["consume", "table", f"{stream}/lines/output=records", str(table), "--until-caught-up"])
-        return sorted(r.seq for r in read_message_table(spark, f"{table}/message_table").collect())
+        return sorted(r.seq for r in read_batches(spark, str(table), "message_table").collect())
 
     (archive / "a.csv").write_text(TICKET_CSV + "\n")
     assert load_and_store() == [1, 2, 3, 7, 8, 9]
     assert "a.csv" in capsys.readouterr().out
     (archive / "b.csv").write_text(TICKET_CSV_REORDERED + "\n")
     assert load_and_store() == [1, 2, 3, 7, 8, 9, 10, 11]
+    capsys.readouterr()
+    main(["purge", str(table), "--as-of", "4000000000"])
+    assert read_batches(spark, str(table), "message_table").count() == 0
+    assert "message_table" in capsys.readouterr().out
 
 
 def test_dump_file(spark, tmp_path):

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from parkwatch.operators import messages as msg
 from parkwatch.operators import table
 from parkwatch.schemas import STORED_COLUMNS
-from parkwatch.sinks.tables import read_message_table
 from parkwatch.streaming import consumers
 from parkwatch.streaming.notify import LogNotifier, read_notification_log
 from parkwatch.streaming.sources import read_message_stream
+from parkwatch.streaming.tables import read_batches
 
 from .fixtures import WIRE_LINES, envelopes
 
@@ -35,12 +35,12 @@ def _run_all(spark, src, run):
     def stream():
         return read_message_stream(spark, src, max_files_per_trigger=1)
 
-    consumers.run_storage_consumer(stream(), f"{run}/store", f"{run}/ck_store", merge_every=2).awaitTermination()
+    consumers.run_storage_consumer(stream(), f"{run}/store", f"{run}/ck_store", merge_folders=2).awaitTermination()
     consumers.run_alert_consumer(stream(), f"{run}/alert", f"{run}/ck_alert",
                                  notifier=LogNotifier(f"{run}/notes")).awaitTermination()
     consumers.run_upsert_consumer(stream(), f"{run}/upsert", f"{run}/ck_upsert").awaitTermination()
     consumers.run_change_feed_consumer(stream(), f"{run}/feed", f"{run}/ck_feed",
-                                       merge_every=2).awaitTermination()
+                                       merge_folders=2).awaitTermination()
 
 
 def test_restart_loses_and_repeats_nothing(spark):
@@ -52,24 +52,24 @@ def test_restart_loses_and_repeats_nothing(spark):
     _run_all(spark, os.path.join(src, "*"), run)
 
     batch = msg.to_stored_writes(msg.decode_messages(envelopes(spark)))
-    stored = read_message_table(spark, f"{run}/store/message_table")
+    stored = read_batches(spark, f"{run}/store", "message_table")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, batch.collect()))
 
-    alerts = spark.read.parquet(f"{run}/alert/alerts")
+    alerts = read_batches(spark, f"{run}/alert", "alerts")
     assert sorted(r.seq for r in alerts.collect()) == [1, 4, 9]
     notes = read_notification_log(spark, f"{run}/notes").collect()
     assert sorted((r.id, r.seq) for r in notes) == sorted((r.id, r.seq) for r in alerts.collect())
-    rejects = spark.read.parquet(f"{run}/alert/rejects")
+    rejects = read_batches(spark, f"{run}/alert", "rejects")
     assert sorted(r.seq for r in rejects.collect()) == [11, 12, 13]
 
-    current = consumers.read_current(spark, f"{run}/upsert", {"seq": "long"}).select(*STORED_COLUMNS)
+    current = read_batches(spark, f"{run}/upsert", "message_table").select(*STORED_COLUMNS)
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, table.latest_by_key(batch).collect()))
 
-    rejects = spark.read.parquet(f"{run}/upsert/records/output=rejects")
+    rejects = read_batches(spark, f"{run}/upsert", "rejects")
     assert sorted(r.seq for r in rejects.collect()) == [11, 12, 13]
 
-    feed = consumers.read_changes(spark.read.parquet(f"{run}/feed/changes"))
-    fed_table = read_message_table(spark, f"{run}/feed/message_table")
+    feed = consumers.read_changes(spark, f"{run}/feed")
+    fed_table = read_batches(spark, f"{run}/feed", "message_table")
     assert sorted(map(tuple, fed_table.collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(map(repr, feed.collect())) == sorted(map(repr, table.change_feed(batch).collect()))
     assert len(WIRE_LINES) == len(env)
@@ -79,17 +79,17 @@ def _message(code):
     return '{"location":"1 Alder St","time":"05/03/2017","droneId":"7","violationCode":"%s","violationImageId":"i"}' % code
 
 
-def test_bounded_dedup_drops_copies_within_the_horizon(spark):
+def test_late_copies_of_alerts_count_once(spark):
     run = tempfile.mkdtemp(prefix="stream-test-")
     src = os.path.join(run, "input")
     alert = _message("666")
-    # Record 1 arrives, record 2 a day later, then a copy of record 1 within the 48-hour horizon.
+    # Record 1 arrives, record 2 a day later, then a copy of record 1.
     t0 = 1_706_659_200
     for i, rows in enumerate([[(1, t0, alert)], [(2, t0 + 86_400, alert)], [(1, t0, alert)]]):
         _records(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
     stream = read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
-    consumers.run_alert_consumer(stream, f"{run}/alert", f"{run}/ck", dedup_horizon="48 hours").awaitTermination()
-    assert sorted(r.seq for r in spark.read.parquet(f"{run}/alert/alerts").collect()) == [1, 2]
+    consumers.run_alert_consumer(stream, f"{run}/alert", f"{run}/ck").awaitTermination()
+    assert sorted(r.seq for r in read_batches(spark, f"{run}/alert", "alerts").collect()) == [1, 2]
 
 
 def test_change_feed_places_late_writes(spark):
@@ -104,8 +104,8 @@ def test_change_feed_places_late_writes(spark):
 
     def catch_up():
         stream = read_message_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
-        consumers.run_change_feed_consumer(stream, f"{run}/feed", f"{run}/ck", merge_every=2).awaitTermination()
-        return sorted(map(repr, consumers.read_changes(spark.read.parquet(f"{run}/feed/changes")).collect()))
+        consumers.run_change_feed_consumer(stream, f"{run}/feed", f"{run}/ck", merge_folders=2).awaitTermination()
+        return sorted(map(repr, consumers.read_changes(spark, f"{run}/feed").collect()))
 
     def expected(*seqs):
         writes = msg.to_stored_writes(msg.decode_messages(_records(spark, [rows[s] for s in seqs])))
@@ -120,5 +120,5 @@ def test_change_feed_places_late_writes(spark):
     deliver("part3", 3)
     last = catch_up()
     assert last == expected(1, 2, 3, 4) and len(last) == 3
-    stored = read_message_table(spark, f"{run}/feed/message_table")
+    stored = read_batches(spark, f"{run}/feed", "message_table")
     assert sorted(r.seq for r in stored.collect()) == [1, 2, 3, 4]
