@@ -17,6 +17,11 @@ TICKET_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 LIVE_TIME_PATTERN = (r"^[A-Za-z]{3} ([A-Za-z]{3}) [0-9]{2} "
                      r"[0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z]+ [0-9]{4}\z")
 
+# The same with every part captured, and the zones whose offset from UTC is known, in hours.
+LIVE_TIME_PARTS = (r"^[A-Za-z]{3} ([A-Za-z]{3}) ([0-9]{2}) "
+                   r"([0-9]{2}):([0-9]{2}):([0-9]{2}) ([A-Za-z]+) ([0-9]{4})\z")
+ZONE_HOURS = {"UTC": 0, "CET": 1, "CEST": 2, "EST": -5}
+
 # English month abbreviations, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -50,3 +55,18 @@ def live_month(time: Column) -> Column:
 def any_month(time: Column) -> Column:
     """Ticket-date month, else the live-timestamp month, else NULL."""
     return F.coalesce(ticket_month(time), live_month(time))
+
+
+def live_moment(time: Column) -> Column:
+    """Epoch seconds (BIGINT) of a live drone timestamp, NULL if the date, time or zone does not exist."""
+    month, day, hour, minute, second, zone, year = (F.regexp_extract(time, LIVE_TIME_PARTS, i) for i in range(1, 8))
+    number = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month).cast("string")
+    days = F.unix_date(F.concat_ws("-", year, F.lpad(number, 2, "0"), day).try_cast("date"))
+    h, m, s = (part.try_cast("bigint") for part in (hour, minute, second))
+    offset = F.try_element_at(F.create_map(*[F.lit(x) for pair in ZONE_HOURS.items() for x in pair]), zone)
+    return F.when((h < 24) & (m < 60) & (s < 60), days * F.lit(86_400).cast("bigint") + (h - offset) * 3600 + m * 60 + s)
+
+
+def ticket_year(time: Column) -> Column:
+    """Year of an existing calendar date written M/D/YYYY, else NULL."""
+    return F.when(ticket_month(time).isNotNull(), F.regexp_extract(time, TICKET_DATE_PATTERN, 3).try_cast("int"))

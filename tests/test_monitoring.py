@@ -1,12 +1,20 @@
 import datetime
+import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from parkwatch.functions.dates import ticket_month, ticket_year
 from parkwatch.operators import messages as msg
+from parkwatch.operators import tickets as tk
 from parkwatch.operators.monitoring import (alert_delivery_audit, alert_latency, drone_daily_activity, drone_silences,
                                             reason_counts)
-from parkwatch.plans import monitoring
+from parkwatch.operators.tracks import drone_track
+from parkwatch.plans import monitoring, stored_table
+from parkwatch.sources.tables import read_ticket_rows
 
+from .conftest import data_root
 from .fixtures import envelopes
 from .sql_parity import assert_same_rows
 
@@ -69,3 +77,53 @@ def test_audit_and_silences_over_tables(spark, sf001):
     findings = {r.finding for r in monitoring.alert_delivery_audit(spark, sf001).select("finding").distinct().collect()}
     assert findings == {"missed", "repeated", "unfounded"}
     assert monitoring.drone_silences(spark, sf001).where("seconds <= 86400 OR to_epoch < from_epoch").isEmpty()
+
+
+def test_history_equals_reports_of_each_day(spark, sf0001, odd):
+    for tables in (sf0001, odd):
+        assert_same_rows(monitoring.report_history(spark, tables), tables, monitoring.REPORT_HISTORY_SQL)
+    last = monitoring.report_history(spark, sf0001).orderBy(F.desc("as_of")).first()
+    assert tuple(last)[1:] == tuple(stored_table.summary_report_as_of(spark, sf0001, as_of=last.as_of).first())
+
+
+def test_stays_equal_a_plain_walk_along_each_track(spark):
+    rng = random.Random(5)
+    rows, want = [], []
+    for drone in ("7", "8", ""):
+        walk = sorted((rng.randrange(0, 40_000, 50), rng.randrange(10**6)) for _ in range(300))
+        place, stays = "a", []
+        for moment, seq in walk:
+            place = place if rng.random() < 0.8 else rng.choice("abc")
+            code = rng.choice([None, "", "21"])
+            when = datetime.datetime(2024, 2, 29, 20) + datetime.timedelta(seconds=moment)
+            zone, hours = rng.choice([("UTC", 0), ("CET", 1), ("CEST", 2), ("EST", -5)])
+            text = (when + datetime.timedelta(hours=hours)).strftime(f"%a %b %d %H:%M:%S {zone} %Y")
+            rows.append((seq, place, text, drone, code))
+            epoch = int(when.replace(tzinfo=datetime.timezone.utc).timestamp())
+            if not stays or stays[-1][2] != place:
+                stays.append([drone, seq, place, epoch, epoch, 0, 0])
+            stays[-1][4] = epoch
+            stays[-1][5] += 1
+            stays[-1][6] += code is not None
+        want += map(tuple, stays)
+    odd = ["05/03/2017", "Fri Feb 30 10:00:00 UTC 2024", "Fri Mar 01 24:00:00 UTC 2024", "Fri Mar 01 10:00:00 PST 2024"]
+    rows += [(-i, "z", time, "7", None) for i, time in enumerate(odd)]
+    table = spark.createDataFrame(rows, "seq long, location string, time string, droneId string, violationCode string")
+    assert sorted(map(tuple, drone_track(table).collect())) == sorted(want)
+    assert drone_track(table.limit(0)).count() == 0
+
+
+def test_forecast_is_nearer_than_the_usual_number(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    true = {(r.issuer_precinct, r.month): r.n for r in tk.clean_tickets(read_ticket_rows(spark, tables))
+            .where(ticket_year(F.col("issue_date")) == 2019)
+            .groupBy("issuer_precinct", ticket_month(F.col("issue_date")).alias("month"))
+            .agg(F.count_distinct("summons_number").alias("n")).collect()}
+    rows = monitoring.ticket_forecast(spark, tables, 2019).collect()
+    assert len(rows) == 12 * len({r.issuer_precinct for r in rows}) and all(r.forecast >= 0 for r in rows)
+
+    def error(column):
+        return sum((r[column] - true.get((r.issuer_precinct, r.month), 0)) ** 2 for r in rows)
+
+    assert error("forecast") < 0.9 * error("usual")
+    assert monitoring.ticket_forecast(spark, tables, 1999).count() == 0
