@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkwatch.session import new_run_dir, ship_package
@@ -34,9 +34,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows of ``df``: those whose key hashes lowest, so the choice is stable."""
-    keys = (df.select(key).distinct().orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(rows))
+def bounded_sample(df: DataFrame, key: str, rows: int, among: str | None = None) -> DataFrame:
+    """At most ``rows`` rows of ``df``: those whose key hashes lowest, so the choice is stable.
+
+    With ``among`` each value of that column gives equally many, as far as it has them.
+    """
+    keys, order = df.select(key).distinct(), [F.xxhash64(F.col(key)), F.col(key)]
+    if among is not None:
+        turn = F.row_number().over(Window.partitionBy(among).orderBy(*order))
+        keys = df.groupBy(key).agg(F.min(among).alias(among)).withColumn("turn", turn).where(F.col("turn") <= rows)
+        order = [F.col("turn"), *order]
+    keys = keys.orderBy(*order).limit(rows).select(key)
     return df.join(F.broadcast(keys), key, "left_semi")
 
 

@@ -3,7 +3,7 @@
 Each round joins every node's neighbours to the smallest of them, first for the
 larger neighbours, then for the smaller ones; the links end as one star per
 component around its smallest node.  A round is a map-side minimum per node and
-a join, so a node with very many links is split like any skewed join key.
+a join, in which all links of one node meet, as two numbers each.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from parkwatch.llm.common import prepare, stored
 from parkwatch.llm.fm_index import FMIndex
 
 WINDOW = 10
-BLOCK_CHARS = 16_000_000  # benchmark text that is searched at once, about
+BLOCK_CHARS = 2_000_000  # benchmark text that is searched at once, about
 FOUND_TYPE = "struct<n_words:long,hit:array<int>,items:array<string>>"
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.

@@ -111,10 +111,14 @@ def predict(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
 
 
 def train(labelled: DataFrame, key: str, text: str, lang: str, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on at most ``rows`` labelled rows, one window at a hashed position from each text."""
+    """Fit on at most ``rows`` labelled rows, one window at a hashed position from each text.
+
+    Each language gives equally many rows, as far as it has them, so rare ones are
+    learned from tables of any size.
+    """
     length = F.length(text)
     start = F.pmod(F.xxhash64(F.col(key)), F.greatest(F.lit(1), length - WINDOW)) + 1
-    sample = (bounded_sample(labelled.where(F.col(lang).isNotNull()), key, rows)
+    sample = (bounded_sample(labelled.where(F.col(lang).isNotNull()), key, rows, among=lang)
               .where(F.col(text).rlike(r"\p{L}"))
               .select(F.col(key), F.substring(F.col(text), start.cast("int"), F.lit(WINDOW)).alias("part"),
                       F.col(lang).alias("lang")).orderBy(key, "part").toPandas())

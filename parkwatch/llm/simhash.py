@@ -12,7 +12,7 @@ of its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -25,8 +25,8 @@ from parkwatch.llm.common import prepare, stored
 from parkwatch.llm.components import connected_components
 
 BITS = 64
-GROUP_ROWS = 2000      # larger groups are divided further,
-DIVISIONS = 3          # so many times at most; what is larger then is joined as it is
+GROUP_ROWS = 2000      # larger groups are divided further;
+DIVISIONS = 3          # after so many times only those that are too large for a task
 CHUNK_ROWS = 50_000    # fingerprints joined at once within a task
 PAIRS_AT_ONCE = 1 << 19
 SHINGLES_AT_ONCE = 1 << 16
@@ -136,11 +136,15 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
+def _unsigned(mask: int) -> int:
+    return mask % (1 << BITS)
+
+
 def _keyed(codes: DataFrame, masks: dict[int, list[int]]) -> DataFrame:
-    """``codes`` (fp, rep and the mask they have so far) once for each finer mask."""
+    """``codes`` (fp and the mask they have so far) once for each finer mask."""
     finer = F.create_map(*[x for mask, more in masks.items() for x in (
-        F.lit(_signed(mask)), F.array(*[F.lit(_signed(m)) for m in more]))])
-    return (codes.select("fp", "rep", F.explode(finer[F.col("mask")]).alias("mask"))
+        F.lit(_signed(mask)).cast("long"), F.array(*[F.lit(_signed(m)).cast("long") for m in more]))])
+    return (codes.select("fp", F.explode(finer[F.col("mask")]).alias("mask"))
             .withColumn("shared", F.col("fp").bitwiseAND(F.col("mask"))))
 
 
@@ -153,14 +157,14 @@ def _links(distance: int):
             code = rows["fp"].to_numpy().view(np.uint64)
             mask, shared = rows["mask"].to_numpy(), rows["shared"].to_numpy()
             order = np.lexsort((code, shared, mask))
-            code, mask, shared, rep = code[order], mask[order], shared[order], rows["rep"].to_numpy()[order]
+            code, mask, shared = code[order], mask[order], shared[order]
             # Different divisions can lead to the same shared bits, and a code there twice.
             once = np.append(True, (np.diff(mask) != 0) | (np.diff(shared) != 0) | (code[1:] != code[:-1]))
-            code, mask, shared, rep = code[once], mask[once], shared[once], rep[once]
+            code, mask, shared = code[once], mask[once], shared[once]
             new = np.flatnonzero((np.diff(mask) != 0) | (np.diff(shared) != 0)) + 1
             root = trie_join(code, np.concatenate([[0], new, [len(code)]]), distance)
             linked = np.flatnonzero(root != np.arange(len(root)))
-            return pd.DataFrame({"a": rep[linked], "b": rep[root[linked]]})
+            return pd.DataFrame({"a": code[linked].view(np.int64), "b": code[root[linked]].view(np.int64)})
 
         for batch in batches:
             rest.append(batch)
@@ -168,7 +172,8 @@ def _links(distance: int):
                 rows = pd.concat(rest, ignore_index=True)
                 last = rows.iloc[-1]
                 open_group = ((rows["mask"] == last["mask"]) & (rows["shared"] == last["shared"])).to_numpy()
-                yield joined(rows[~open_group])
+                if not open_group.all():
+                    yield joined(rows[~open_group])
                 rest = [rows[open_group]]
         if rest:
             yield joined(pd.concat(rest, ignore_index=True))
@@ -176,41 +181,53 @@ def _links(distance: int):
     return join
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3,
-                          distance: int = 3) -> DataFrame:
-    """key, fingerprint (16 hex digits) and component_id of every row.
-
-    Rows link if their fingerprints differ in at most ``distance`` bits;
-    ``component_id`` is the smallest key reachable over links.  Null and empty
-    texts have fingerprint 0 and link like any other.  Repeated rows stay.
-    Rows without a key get a fingerprint, and the smallest key near it, if any.
-    Other columns are not carried, so their names cannot clash.
-    """
-    prepare(docs.sparkSession)
-    marked = stored(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("fp")), "fingerprints")
-    codes = stored(marked.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("rep")), "codes")
+def link_fingerprints(codes: DataFrame, distance: int = 3) -> DataFrame:
+    """Links (a, b) that connect all fingerprints within ``distance`` bits, given distinct ones in ``fp``."""
     masks = {0: _divide(0, distance + 1)}
-    keyed, groups = codes.withColumn("mask", F.lit(0).cast("long")), []
-    for division in range(DIVISIONS + 1):
-        keyed = _keyed(keyed, masks)
-        if division == DIVISIONS:
-            groups.append(keyed)
-            break
-        large = stored(keyed.groupBy("mask", "shared").count().where(F.col("count") > GROUP_ROWS)
+    keyed, groups, division = codes.select("fp", F.lit(0).cast("long").alias("mask")), [], 0
+    while masks:
+        keyed, division = _keyed(keyed, masks), division + 1
+        most = GROUP_ROWS if division <= DIVISIONS else max(GROUP_ROWS, CHUNK_ROWS)
+        large = stored(keyed.groupBy("mask", "shared").count().where(F.col("count") > most)
                        .select("mask", "shared"), "large-groups")
-        if large.isEmpty():
-            groups.append(keyed)
-            break
-        groups.append(keyed.join(large, ["mask", "shared"], "left_anti"))
+        finer = {_unsigned(r["mask"]): None for r in large.select("mask").distinct().collect()}
+        # Fingerprints that share all but ``distance`` bits need no division: all of them link.
+        masks = {m: _divide(m, distance + 1) for m in finer if BITS - m.bit_count() > distance}
+        groups.append(keyed.join(large, ["mask", "shared"], "left_anti") if masks else keyed)
         keyed = keyed.join(large, ["mask", "shared"], "left_semi")
-        masks = {m: _divide(m, distance + 1) for more in masks.values() for m in more}
     links = None
     for group in groups:
-        found = (group.select("mask", "shared", "fp", "rep").repartition("mask", "shared")
+        found = (group.select("mask", "shared", "fp").repartition("mask", "shared")
                  .sortWithinPartitions("mask", "shared").mapInPandas(_links(distance), "a long, b long"))
         links = found if links is None else links.unionAll(found)
-    stars = connected_components(links)
-    placed = (codes.join(stars, codes["rep"] == stars["node"], "left")
-              .select("fp", F.coalesce("component", "rep").alias("component_id")))
+    return links
+
+
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3,
+                          distance: int = 3, keep: Sequence[str] = ()) -> DataFrame:
+    """key, fingerprint (16 hex digits), component_id and the ``keep`` columns of every row.
+
+    Rows link if their fingerprints differ in at most ``distance`` bits;
+    ``component_id`` is the smallest key reachable over links.  Null and empty
+    texts have fingerprint 0 and link like any other.  Repeated rows stay, and rows
+    that share a key but not a text are told apart.  Rows without a key get a
+    fingerprint, and the smallest key near it, if any.  Columns not in ``keep`` are
+    not carried, so their names cannot clash.
+    """
+    prepare(docs.sparkSession)
+    marked = stored(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), words).alias("fp"),
+                                *[F.col(c).alias(f"kept{i}") for i, c in enumerate(keep)]), "fingerprints")
+    codes = stored(marked.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("rep")), "codes")
+    stars = connected_components(link_fingerprints(codes, distance))
+    linked = codes.join(stars, codes["fp"] == stars["node"], "left").select("fp", "rep", "component")
+    # Only fingerprints with links look for the smallest key of their component.
+    least = (linked.where("component IS NOT NULL").groupBy("component").agg(F.min("rep").alias("least"))
+             .join(codes.select(F.col("fp").alias("component"), "rep"), "component")
+             .select("component", F.least("least", "rep").alias("least")))
+    centres = least.select(F.col("component").alias("fp"), "least")
+    placed = (linked.join(least, "component", "left").select("fp", "rep", "least")
+              .join(centres.withColumnRenamed("least", "own"), "fp", "left")
+              .select("fp", F.coalesce("least", "own", "rep").alias("component_id")))
     return marked.join(placed, "fp", "left").select(
-        F.col("id").alias(key), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+        F.col("id").alias(key), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id",
+        *[F.col(f"kept{i}").alias(c) for i, c in enumerate(keep)])

@@ -40,7 +40,7 @@ MEMO_WORDS = 500_000
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE = re.compile(r"[.!?;:\n]+")
 
-QUOTED = re.compile(r'"[^"\n]{1,500}"|“[^”\n]{1,500}”|„[^“\n]{1,500}“|«[^»\n]{1,500}»')
+QUOTED = re.compile(r'"[^"\n]+"|“[^“”\n]+”|„[^„“\n]+“|«[^«»\n]+»')
 NOT = re.compile(r"n['’]t\b")
 
 OTHER, INSULT, THREAT, YOU, THEY, SELF, BE, FILLER, NEGATION, REPORT, LEARNED = KINDS = "oihytsbfnrl"

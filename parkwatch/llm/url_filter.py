@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkwatch.llm.common import prepare, stored
-from parkwatch.operators.joins import join_small
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -104,12 +103,12 @@ def segment_hosts(hosts: DataFrame, words: DataFrame) -> DataFrame:
     names = named.select("name").distinct()
     pieces = F.expr(f"flatten(transform(sequence(1, length(name)), i -> transform("
                     f"sequence(1, least({LONGEST_WORD}, length(name) - i + 1)), n -> substring(name, i, n))))")
-    found = (join_small(names.where(F.length("name") <= LONGEST_NAME)
-                        .select("name", F.explode(F.array_distinct(pieces)).alias("word")), words, "word")
+    found = (names.where(F.length("name") <= LONGEST_NAME)
+             .select("name", F.explode(F.array_distinct(pieces)).alias("word")).join(words, "word")
              .groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("found")))
     split = stored(names.join(found, "name", "left").select("name", _split_with(total)("name", "found").alias("words")),
                    "split-names")
-    return join_small(named, split, "name").select("host", F.explode("words").alias("word"))
+    return named.join(split, "name").select("host", F.explode("words").alias("word"))
 
 
 def judge_urls(pages: DataFrame, words: DataFrame, rules: Sequence[Rule], key: str = "page_id",
@@ -132,7 +131,7 @@ def judge_urls(pages: DataFrame, words: DataFrame, rules: Sequence[Rule], key: s
     host_words = stored(segment_hosts(hosts, words), "host-words")
     path_words = (parts.where("fit IS NOT NULL").select("fit", F.explode(_tokens(F.col("path"))).alias("word"))
                   .groupBy("word").agg(allowed, blocked))
-    counts = stored(join_small(host_words, hosts, "host").select("word", "allow", "block").unionAll(path_words)
+    counts = stored(host_words.join(hosts, "host").select("word", "allow", "block").unionAll(path_words)
                     .groupBy("word").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")), "url-words")
     n = counts.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("allow", "block")]).first()
     prior = hosts.agg(*[F.coalesce(F.sum(c), F.lit(0)) + 1 for c in ("block", "allow")]).first()
@@ -144,8 +143,8 @@ def judge_urls(pages: DataFrame, words: DataFrame, rules: Sequence[Rule], key: s
                                           ((F.col("allow") + 1) * float(n[2] + n[0]))).alias("weight"))
     undecided = parts.where("fit IS NULL")
     paths = undecided.select("path").distinct().select("path", F.explode(_tokens(F.col("path"))).alias("word"))
-    by_host = join_small(host_words, weights, "word").groupBy("host").agg(F.sum("weight").alias("host_odds"))
-    by_path = join_small(paths, weights, "word").groupBy("path").agg(F.sum("weight").alias("path_odds"))
+    by_host = host_words.join(weights, "word").groupBy("host").agg(F.sum("weight").alias("host_odds"))
+    by_path = paths.join(weights, "word").groupBy("path").agg(F.sum("weight").alias("path_odds"))
     odds = (F.coalesce("host_odds", F.lit(0)) + F.coalesce("path_odds", F.lit(0))
             + F.lit(round(math.log(prior[0] / prior[1]) * UNITS)))
     judged = undecided.join(by_host, "host", "left").join(by_path, "path", "left")

@@ -11,6 +11,7 @@ import zstandard
 
 from parkwatch.llm import (chat_format, decontamination, language_kernel, permutation_index, personal_data,
                            repeated_passages, sharding, simhash, toxicity_grammar, unigram_pieces)
+from parkwatch.llm.components import connected_components
 from parkwatch.llm.fm_index import FMIndex
 
 COLUMNS = "doc_id long, text string, score string, fingerprint int"  # the last two clash with results
@@ -73,6 +74,25 @@ def test_large_fingerprint_groups_are_divided_without_losing_links(spark, monkey
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
 
 
+def test_a_very_large_group_of_fingerprints_links(spark):
+    """60,000 fingerprints that share 44 bits, and others that differ from them in more of those."""
+    rng = np.random.default_rng(7)
+    low = np.unique(rng.integers(0, 1 << 20, 60_000))
+    codes = np.concatenate([low | 0b1111 << 40, low[:50] | 0b1111 << 56, low[:1] | 0b1111 << 50])
+    table = spark.createDataFrame(pd.DataFrame({"fp": codes.view(np.int64)})).repartition(4)
+    component = {r.node: r.component for r in connected_components(simhash.link_fingerprints(table)).collect()}
+    group = np.array([component.get(int(c), int(c)) for c in codes.view(np.int64)])
+    for i in [*rng.integers(0, len(codes), 100), *range(len(low), len(codes))]:
+        assert (group[np.bitwise_count(codes ^ codes[i]) <= 3] == group[i]).all()
+    assert not set(group[:len(low)]) & set(group[len(low):])
+
+
+def test_rows_that_share_an_id_but_no_text_are_told_apart(spark):
+    rows = [(1, prose(1, 90)), (2, prose(1, 90)), (2, prose(2, 90)), (3, prose(3, 90))]
+    found = simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (2, 2), (3, 3)]
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(spark, empty):
     rows = spark.createDataFrame([(i % 900 if i else None, f"text {i}") for i in range(1000)], "doc_id long, text string")
     placed = sharding.assign_shards(rows, "doc_id", "text", 7).collect()
@@ -191,6 +211,8 @@ def test_only_aimed_clauses_are_toxic_however_long_the_text():
     lexicon = toxicity_grammar.Lexicon({})
     assert all(toxicity_grammar.score(t, lexicon) < 0.5 for t in clean)
     assert all(toxicity_grammar.score(t, lexicon) >= toxicity_grammar.TOXIC for t in toxic)
+    quotation = f'She wrote: "{prose(4, 200)}, you are an idiot, {prose(5, 200)}"'
+    assert toxicity_grammar.score(quotation, lexicon) < toxicity_grammar.TOXIC
     long = " ".join(clean * 50)
     assert toxicity_grammar.score(long, lexicon) < toxicity_grammar.TOXIC
     assert toxicity_grammar.score(f"{long} {toxic[0]}", lexicon) >= toxicity_grammar.TOXIC
@@ -218,6 +240,8 @@ def test_language_of_texts_kept_from_training(spark, empty):
     found = {r.doc_id: r for r in language_kernel.identify_languages(table.unionAll(odd), model).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows if i >= 90)
     assert found[900].lang_pred == found[901].lang_pred == "und"
+    rare = table.where("lang <> 'cc' OR doc_id = 2").where("doc_id < 90")
+    assert "cc" in language_kernel.train(rare, "doc_id", "text", "lang", rows=6).languages
     nothing = language_kernel.train(empty.selectExpr("doc_id", "text", "score AS lang"), "doc_id", "text", "lang")
     assert language_kernel.predict(nothing, ["a text"]).lang_pred[0] == "und"
 

@@ -23,3 +23,10 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, tmp_path):
     assert all(r.exact for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
     assert all(stage(spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).count() == 0
                for _, stage in corpus_pipeline.STAGES)
+
+
+def test_a_unique_text_stays_though_its_id_is_taken(spark, tmp_path):
+    copy, unique = (" ".join(f"{w}{i}" for i in range(80)) for w in ("one", "two"))
+    rows = [(1, copy, "en", "s", 0), (2, copy, "en", "s", 0), (2, unique, "en", "s", 0)]
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, copy), (2, unique)]
