@@ -29,29 +29,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Of repeated rows with that id one stays; rows without an id all stay.
+    Of rows with the same id and text one stays; rows without an id all stay.
+    Null and empty texts are near duplicates of each other.
     """
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-            .unionAll(docs.where("doc_id IS NULL")))
+    told_apart = docs.withColumn("_text", F.xxhash64("text"))
+    groups = simhash.near_duplicate_groups(told_apart, keep=["_text"])
+    kept = groups.where("doc_id = component_id").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "_text")).alias("one")).select("one.*")
+    return (told_apart.join(kept, ["doc_id", "_text"], "left_semi").dropDuplicates(["doc_id", "_text"])
+            .select(docs.columns).unionAll(docs.where("doc_id IS NULL")))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages they share with the benchmark."""
+    """Documents without the passages they share with the benchmark; null and empty texts stay as they are."""
     found = decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark"), found="_found")
     text = decontamination.without_passages(F.col("text"), F.col("_found.hit"))
     return _with_text(found, text).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with each piece of personal data replaced by its kind."""
+    """Documents with each piece of personal data replaced by its kind; null and empty texts stay as they are."""
     prepare(spark)
     return _with_text(docs, personal_data.masked(F.col("text")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as piece numbers: doc_id, lang, source, n_pieces, ids, and exact if they restore the text."""
+    """Documents as piece numbers: doc_id, lang, source, n_pieces, ids, and exact if they restore the text.
+
+    A null text has null ids, an empty one none.
+    """
     prepare(spark)
     pieces = unigram_pieces.load_pieces(tokenizer_file())
     return (docs.select("doc_id", "lang", "source", unigram_pieces.encoded(F.col("text"), pieces).alias("_e"))
