@@ -219,15 +219,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                                 *[F.col(c).alias(f"kept{i}") for i, c in enumerate(keep)]), "fingerprints")
     codes = stored(marked.where("id IS NOT NULL").groupBy("fp").agg(F.min("id").alias("rep")), "codes")
     stars = connected_components(link_fingerprints(codes, distance))
-    linked = codes.join(stars, codes["fp"] == stars["node"], "left").select("fp", "rep", "component")
-    # Only fingerprints with links look for the smallest key of their component.
-    least = (linked.where("component IS NOT NULL").groupBy("component").agg(F.min("rep").alias("least"))
-             .join(codes.select(F.col("fp").alias("component"), "rep"), "component")
-             .select("component", F.least("least", "rep").alias("least")))
-    centres = least.select(F.col("component").alias("fp"), "least")
-    placed = (linked.join(least, "component", "left").select("fp", "rep", "least")
-              .join(centres.withColumnRenamed("least", "own"), "fp", "left")
-              .select("fp", F.coalesce("least", "own", "rep").alias("component_id")))
+    members = stars.join(codes, stars["node"] == codes["fp"]).select("fp", "rep", "component")
+    centres = (stars.select(F.col("component").alias("fp")).distinct().join(codes, "fp")
+               .select("fp", "rep", F.col("fp").alias("component")))
+    linked = stored(members.unionAll(centres), "linked-fingerprints")
+    least = linked.groupBy("component").agg(F.min("rep").alias("least"))
+    placed = (codes.join(linked.join(least, "component").select("fp", "least"), "fp", "left")
+              .select("fp", F.coalesce("least", "rep").alias("component_id")))
     return marked.join(placed, "fp", "left").select(
         F.col("id").alias(key), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id",
         *[F.col(f"kept{i}").alias(c) for i, c in enumerate(keep)])
