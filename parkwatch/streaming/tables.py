@@ -98,6 +98,7 @@ class BatchTables:
         self.batch_id = self.state["batch"]
         self._made: set[str] = set()
         self._replaced: list[tuple[float, str]] = []
+        self._cached: list[DataFrame] = []
 
     def begin(self, batch: DataFrame, batch_id: int) -> bool:
         """Start a batch from the last commit; false if it was already complete."""
@@ -119,6 +120,8 @@ class BatchTables:
         """Make the changes since ``begin`` visible, all at once."""
         self.state["batch"] = self.batch_id
         self._save()
+        while self._cached:
+            self._cached.pop().unpersist()
         used = {f["folder"] for t in self.state["tables"].values() for f in t["folders"]}
         used |= {f["folder"] for waiting in self.state.get("outbox", []) for f in waiting["folders"]}
         waiting = {folder for _, folder in self._replaced}
@@ -221,11 +224,13 @@ class BatchTables:
     def upsert(self, table: str, rows: DataFrame, key: str, order: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
         """Merge rows into a table with one row per ``key``: the one with the largest ``order``.
 
-        Returns the changed items as ``before`` (null if new) and ``now``.  Choose
+        Returns the changed items as ``before`` (null if new) and ``now``, to be used
+        before the commit.  Choose
         ``buckets`` so that one holds about 128 MB of the table.
         """
         bucket = F.pmod(F.hash(key), F.lit(buckets)).cast("string")
         newest = last_per_key(rows, [key], order).persist()
+        self._cached.append(newest)
         touched = [r[0] for r in newest.select(bucket).distinct().collect()]
         stored = self.read(table, touched)
         if stored is None:
