@@ -8,13 +8,14 @@ somebody.  They are composed into one table.  The marked classes carry weights,
 and a clause weighs as much as its heaviest word: "you are an idiot" is toxic,
 "take out the trash" and "nobody called him an idiot" are not.
 
-A text scores as its heaviest clause, so its length adds nothing.  Insults that
-are aimed at nobody make a text toxic only if several different ones stand in it
-more densely than in any ordinary prose.
+A text scores as its heaviest clause, so its length adds nothing.  A clause with an
+insult that is aimed at nobody stays below the limit.  A text of which a good part
+are such clauses, with different insults, is abusive as a whole: the score follows
+their share of all clauses and how clear their insults are.  A text without a
+matched clause scores 0.
 
 The grammar knows common English insults; stems of further ones, in any
-language, are learned from labelled texts.  Those stand almost only in toxic
-texts, so they need not be aimed.
+language, are learned from labelled texts and read like the known ones.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ CLAUSE = re.compile(r"[.!?;:\n]+")
 QUOTED = re.compile(r'"[^"\n]+"|“[^“”\n]+”|„[^„“\n]+“|«[^«»\n]+»')
 NOT = re.compile(r"n['’]t\b")
 
-OTHER, INSULT, THREAT, YOU, THEY, SELF, BE, FILLER, NEGATION, REPORT, LEARNED = KINDS = "oihytsbfnrl"
+OTHER, INSULT, THREAT, YOU, THEY, SELF, BE, FILLER, NEGATION, REPORT = KINDS = "oihytsbfnr"
 CLASSES = {
     INSULT: "idiot idiots moron morons stupid scum trash loser losers clown pathetic worthless disgusting dumb "
             "imbecile bastard bastards retard jerk filth vermin",
@@ -57,6 +58,8 @@ CLASSES = {
     NEGATION: "not never no nobody cannot nicht kein keine pas jamais nunca",
     REPORT: "said says called wrote claimed quoted alleged sagte nannte dit dijo",
 }
+# Insults that ordinary prose has too: one of them says little unless it is aimed.
+EVERYDAY = {"trash", "clown", "loser", "losers", "pathetic", "worthless", "disgusting", "dumb", "jerk", "filth", "vermin"}
 KNOWN = {word: kind for kind, words in CLASSES.items() for word in words.split()}
 
 
@@ -73,10 +76,10 @@ class Transducer:
 
 # With a reporting verb, insults and threats are somebody else's words.
 REPORTED = Transducer({("", REPORT): ("told", REPORT), ("told", INSULT): ("told", "said insult"),
-                       ("told", LEARNED): ("told", "said insult"), ("told", THREAT): ("told", "said threat")}, {})
+                       ("told", THREAT): ("told", "said threat")}, {})
 # A negation reaches the next four words.
 NEGATED = Transducer({**{(s, NEGATION): (4, NEGATION) for s in ("", 1, 2, 3, 4)},
-                      **{(s, kind): (s, "denied") for s in (1, 2, 3, 4) for kind in (INSULT, LEARNED, THREAT)}},
+                      **{(s, kind): (s, "denied") for s in (1, 2, 3, 4) for kind in (INSULT, THREAT)}},
                      {4: 3, 3: 2, 2: 1, 1: ""})
 # "You idiot" and "they are such idiots" are aimed, "your trash" and "he took the trash" are not.
 AIMED = Transducer({**{(s, YOU): ("you", YOU) for s in ("", "you", "they", "are")},
@@ -92,11 +95,14 @@ TRANSDUCERS = (REPORTED, NEGATED, AIMED, THREATENED)
 START = ("",) * len(TRANSDUCERS)
 TOLD = ("told", *START[1:])
 
-WEIGHTS = {INSULT: 0.4, "aimed insult": 0.9, LEARNED: 0.9, THREAT: 0.2, "aimed threat": 0.85,
+WEIGHTS = {INSULT: 0.4, "aimed insult": 0.9, THREAT: 0.2, "aimed threat": 0.85,
            "said insult": 0.3, "said threat": 0.1, "denied": 0.2}
-DENSE = 0.01       # unaimed insults per word that no ordinary prose has,
-DIFFERENT = 3      # if so many of them differ
-DENSE_WEIGHT = 0.9
+ABUSIVE = 0.9          # weight of a text with
+ABUSIVE_SHARE = 0.05   # so many clauses that hold unaimed insults,
+ABUSIVE_INSULTS = 1.2  # if the different ones among these add up to so much:
+CLEAR_INSULT = 0.9     # learned ones count by how clear they are
+EVERYDAY_INSULT = 0.35
+CLAUSE_WORDS = 12      # text without punctuation counts as clauses of this length
 
 
 def compose(*transducers: Transducer) -> dict:
@@ -124,44 +130,46 @@ GRAMMAR = compose(*TRANSDUCERS)
 
 
 class Lexicon(dict):
-    """Class and strength of each word asked for; remembers them up to ``MEMO_WORDS``."""
+    """Class of each word asked for, and how clear an insult it is; remembers them up to ``MEMO_WORDS``."""
 
     def __init__(self, stems: dict[str, float]):
         super().__init__()
         self.stems = stems
 
     def __missing__(self, word: str) -> tuple[str, float]:
-        found = (KNOWN[word], 1.0) if word in KNOWN else (OTHER, 0.0)
-        if found[0] == OTHER:
+        if word in KNOWN:
+            found = KNOWN[word], EVERYDAY_INSULT if word in EVERYDAY else CLEAR_INSULT
+        else:
             stem = next((word[:n] for n in STEM_CHARS if word[:n] in self.stems), None)
-            if stem:  # other forms of a known insult are as ambiguous as the word itself
-                known = any(w.startswith(stem) for w in CLASSES[INSULT].split())
-                found = (INSULT if known else LEARNED, self.stems[stem])
+            found = (INSULT, self.stems[stem]) if stem else (OTHER, 0.0)
         if len(self) < MEMO_WORDS:
             self[word] = found
         return found
 
 
 def score(text: str | None, lexicon: Lexicon) -> float:
-    """0 to 1: the weight of the heaviest clause or of densely strewn insults; 0 without insult or threat."""
+    """0 to 1: the weight of the heaviest clause, or of all clauses with unaimed insults together; 0 if none matches."""
     lowered = (text or "").lower()
-    if not any(lexicon[w][0] in (INSULT, LEARNED, THREAT) for w in set(WORD.findall(lowered))):
+    if not any(lexicon[w][0] in (INSULT, THREAT) for w in set(WORD.findall(lowered))):
         return 0.0
     # A quotation is a clause of its own that somebody said.
     lowered = QUOTED.sub(lambda m: f"\nsaid {CLAUSE.sub(' ', m[0])}\n", NOT.sub(" not", lowered))
-    heaviest, n_words, strewn = 0.0, 0, []
+    heaviest, clauses, insulting, insults = 0.0, 0, 0, {}
     for clause in CLAUSE.split(lowered):
         words = WORD.findall(clause)
-        n_words += len(words)
         classes = [lexicon[w] for w in words]
         states = TOLD if any(kind == REPORT for kind, _ in classes) else START
-        for word, (kind, strength) in zip(words, classes):
-            states, weight, unaimed = GRAMMAR[states, kind]
-            heaviest = max(heaviest, weight * (strength or 1.0))
-            if unaimed:
-                strewn.append(word)
-    dense = min(1.0, len(strewn) / (DENSE * n_words), len(set(strewn)) / DIFFERENT)
-    return max(heaviest, DENSE_WEIGHT * dense)
+        unaimed = set()
+        for place, (word, (kind, clear)) in enumerate(zip(words, classes)):
+            states, weight, at_nobody = GRAMMAR[states, kind]
+            heaviest = max(heaviest, weight)
+            if at_nobody:
+                insults[word] = clear
+                unaimed.add(place // CLAUSE_WORDS)
+        clauses += -(-len(words) // CLAUSE_WORDS)
+        insulting += len(unaimed)
+    together = min(1.0, insulting / (ABUSIVE_SHARE * clauses), sum(insults.values()) / ABUSIVE_INSULTS)
+    return max(heaviest, ABUSIVE * together)
 
 
 def _stems(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -171,13 +179,13 @@ def _stems(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             words = WORD.findall((text or "").lower())
             shingles = {" ".join(x) for x in zip(words, words[1:], words[2:])} or {" ".join(words)}
             rows.append((min(xxhash.xxh64_intdigest(s) >> 1 for s in shingles),
-                         sorted({w[:n] for w in set(words) for n in STEM_CHARS if len(w) >= n})))
+                         sorted({w[:n] for w in set(words) - KNOWN.keys() for n in STEM_CHARS if len(w) >= n})))
         yield pd.DataFrame(rows, columns=["signature", "stems"])
 
 
 def learn_stems(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                 toxic: str = "toxic", rows: int = TRAINING_ROWS) -> dict[str, float]:
-    """Word stems that mark toxic texts, with their strength: toxic share less clean share of their texts.
+    """Stems of insults the grammar doesn't know, with how clear they are: toxic share less clean share of their texts.
 
     Uses at most ``rows`` labelled rows.  Near copies, which share their smallest
     shingle hash, count once.  A stem must be toxic in 4 of 5 texts and far too

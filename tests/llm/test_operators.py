@@ -219,6 +219,15 @@ def test_only_aimed_clauses_are_toxic_however_long_the_text():
     strewn = " ".join(prose(i, 30) + f" {w} " + prose(i + 9, 9) for i, w in enumerate(["moron", "scum", "loser", "idiot"]))
     assert toxicity_grammar.score(strewn, lexicon) >= toxicity_grammar.TOXIC
     assert toxicity_grammar.score(f"{strewn} {prose(1, 2000)}", lexicon) < 0.5
+    for once in ("He read a book about an idiot.", "The clown threw the trash."):
+        assert toxicity_grammar.score(once, lexicon) < toxicity_grammar.TOXIC
+
+
+def test_learned_insults_are_read_like_known_ones():
+    lexicon = toxicity_grammar.Lexicon({"zorb": 0.95})  # a made-up word
+    score = {t: toxicity_grammar.score(t, lexicon) for t in (
+        "you are a zorblax", "you are not a zorblax", "she said they are zorblaxes", f"a zorblax {prose(1, 900)}")}
+    assert [s >= toxicity_grammar.TOXIC for s in score.values()] == [True, False, False, False]
 
 
 def test_toxic_stems_are_learned_from_labels(spark, empty):
