@@ -8,7 +8,10 @@ a smaller id.  Equal strings have to meet in one task first:
    together, as one piece of text.
 2. Anchors of a single document cannot repeat; only pieces with shared anchors
    go on.  Of equal pieces in a block only those of the smallest document do: the
-   others repeat it from end to end.
+   others repeat it from end to end.  An anchor with very many different pieces,
+   say the start of a footer that follows another text each time, would bring them
+   all to one task: its pieces are cut into single strings, each named by a hash of
+   all its bytes, which spread over all buckets.
 3. The pieces of a bucket of anchors are sorted as one collection, column by
    column from their ends: each round puts one more symbol of every piece before
    its suffixes, and the order follows from the collection's Burrows-Wheeler
@@ -39,6 +42,7 @@ SPAN = LENGTH - ANCHOR + 1    # anchors inside one string, and most strings in o
 BLOCK_BYTES = 4_000_000
 BUCKET_BYTES = 3_000_000      # text per bucket of anchors, about
 COLLECTION_BYTES = 100_000    # text that is sorted together, about: it fits in a processor's cache
+CROWDED = 50_000              # different pieces of one anchor that still meet in one task, about
 SLICE = 1 << 19
 EDGE = 0xFF                   # no byte of UTF-8
 NO_ID = np.iinfo(np.int64).max
@@ -135,9 +139,22 @@ def _by_bucket(anchor: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
     return order, names.astype(np.int64), np.append(starts, len(order))
 
 
-def _distinct_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors of a block in order, and which of them several of its documents have."""
-    start, _, anchor = pieces(data, ends)
+def _word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on."""
+    return np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))[at]
+
+
+def _mixed(*words: np.ndarray) -> np.ndarray:
+    """One hash of several words, row by row."""
+    code = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        code = (code ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        code ^= code >> np.uint64(31)
+    return code
+
+
+def _distinct_anchors(ends: np.ndarray, start: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of a block's pieces in order, and which of them several of its documents have."""
     order = np.argsort(anchor, kind="stable")
     doc, anchor = np.searchsorted(ends, start[order], side="right"), anchor[order]
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
@@ -145,24 +162,40 @@ def _distinct_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
     return anchor[first], doc[first] != doc[last]
 
 
+def _contexts(data: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray,
+              anchors: np.ndarray) -> np.ndarray:
+    """How many different pieces each of the sorted ``anchors`` has, as a power of two that is no less.
+
+    Pieces that are equal at both ends count as one.
+    """
+    if not len(start):
+        return np.zeros(0, np.uint8)
+    code = _mixed(anchor, _word(data, start), _word(data, start + count + LENGTH - 9), count.astype(np.uint64))
+    _, one = np.unique(code, return_index=True)
+    return np.ceil(np.log2(np.bincount(np.searchsorted(anchors, anchor[one]), minlength=len(anchors)))).astype(np.uint8)
+
+
 def _anchors(buckets: int):
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 _, ends, data = _read(row)
-                anchor, several = _distinct_anchors(data, ends)
+                start, count, each = pieces(data, ends)
+                anchor, several = _distinct_anchors(ends, start, each)
+                contexts = _contexts(data, start, count, each, anchor)
                 order, names, cuts = _by_bucket(anchor, buckets)
-                low, several = anchor[order].astype(np.uint32), several[order]
+                low, several, contexts = anchor[order].astype(np.uint32), several[order], contexts[order]
                 spans = list(zip(cuts, cuts[1:]))
                 yield pd.DataFrame({"block": row.block, "bucket": names,
                                     "anchors": [low[a:b].tobytes() for a, b in spans],
-                                    "several": [np.packbits(several[a:b]).tobytes() for a, b in spans]})
+                                    "several": [np.packbits(several[a:b]).tobytes() for a, b in spans],
+                                    "contexts": [contexts[a:b].tobytes() for a, b in spans]})
 
     return anchors
 
 
 def _shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """For the anchors of one bucket, by block: whether several documents have them."""
+    """For the anchors of one bucket, by block: whether several documents have them, and which are crowded, if any."""
     each = [np.frombuffer(x, np.uint32) for x in rows["anchors"]]
     anchor = np.concatenate(each)
     several = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=len(e))
@@ -170,9 +203,13 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     _, name, count = np.unique(anchor, return_inverse=True, return_counts=True)
     shared = count > 1
     shared[name[several]] = True
-    bits = np.split(shared[name], np.cumsum([len(e) for e in each])[:-1])
+    contexts = np.exp2(np.frombuffer(b"".join(rows["contexts"]), np.uint8).astype(np.float64))
+    crowded = shared & (np.bincount(name, contexts) > CROWDED)
+    cuts = np.cumsum([len(e) for e in each])[:-1]
     return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"],
-                         "shared": [np.packbits(b).tobytes() for b in bits]})
+                         "shared": [np.packbits(b).tobytes() for b in np.split(shared[name], cuts)],
+                         "crowded": [np.packbits(b).tobytes() if b.any() else None
+                                     for b in np.split(crowded[name], cuts)]})
 
 
 def _repeat_within(data: np.ndarray, start: np.ndarray, count: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -185,18 +222,33 @@ def _repeat_within(data: np.ndarray, start: np.ndarray, count: np.ndarray, doc:
     return doc > least[name]
 
 
+def _marked(anchor: np.ndarray, buckets: int, answers, mark: str) -> np.ndarray:
+    """Those of a block's distinct anchors that the answers of their buckets mark, in order."""
+    order, names, cuts = _by_bucket(anchor, buckets)
+    bits = {r["bucket"]: r[mark] for r in answers}
+    found = [anchor[order[a:b]][np.unpackbits(np.frombuffer(bits[n], np.uint8), count=b - a).astype(bool)]
+             for n, a, b in zip(names.tolist(), cuts, cuts[1:]) if bits[n] is not None]
+    return np.sort(np.concatenate(found)) if found else anchor[:0]
+
+
+def _single_strings(data: np.ndarray, start: np.ndarray, count: np.ndarray, doc: np.ndarray):
+    """Start, document and hash of every string of some pieces, and which a smaller document of the block has too."""
+    start, doc = _spread(start, count), np.repeat(doc, count)
+    gone = [_repeat_within(data, start[at:at + SLICE], np.ones(min(SLICE, len(start) - at), np.int64), doc[at:at + SLICE])
+            for at in range(0, len(start), SLICE)]
+    code = _mixed(*(_word(data, start + at) for at in (*range(0, LENGTH - 8, 8), LENGTH - 8)))
+    return start, doc, code, np.concatenate(gone)
+
+
 def _shared_pieces(buckets: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 ids, ends, data = _read(row)
-                anchor, _ = _distinct_anchors(data, ends)
-                order, names, cuts = _by_bucket(anchor, buckets)
-                bits = {r["bucket"]: r["shared"] for r in row.answers}
-                flags = [np.unpackbits(np.frombuffer(bits[n], np.uint8), count=b - a).astype(bool)
-                         for n, a, b in zip(names.tolist(), cuts, cuts[1:])]
-                wanted = np.sort(anchor[order][np.concatenate(flags)]) if flags else anchor
                 start, count, anchor = pieces(data, ends)
+                distinct, _ = _distinct_anchors(ends, start, anchor)
+                wanted = _marked(distinct, buckets, row.answers, "shared")
+                crowded = _marked(distinct, buckets, row.answers, "crowded")
                 if not len(wanted):
                     continue
                 place = np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)
@@ -204,6 +256,12 @@ def _shared_pieces(buckets: int):
                 start, count, anchor = start[keep], count[keep], anchor[keep]
                 doc = ids[np.searchsorted(ends, start, side="right")]
                 gone = _repeat_within(data, start, count, doc)
+                cut = ~gone & np.isin(anchor, crowded)
+                if cut.any():
+                    one, of, code, again = _single_strings(data, start[cut], count[cut], doc[cut])
+                    start, count = np.append(start[~cut], one), np.append(count[~cut], np.ones_like(one))
+                    doc, anchor = np.append(doc[~cut], of), np.append(anchor[~cut], code)
+                    gone = np.append(gone[~cut], again)
                 # Already answered: a bucket of its own, below zero, and no text.
                 out = [(row.block, -1 - (row.block & NO_ID), start[gone].astype(np.uint32).tobytes(),
                         count[gone].astype(np.uint8).tobytes(), None, None)] if gone.any() else []
@@ -350,9 +408,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     .mapInPandas(_blocks, BLOCK_TYPE), "blocks")
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    anchors = blocks.mapInPandas(_anchors(buckets), "block long, bucket long, anchors binary, several binary")
-    shared = (anchors.groupBy("bucket").applyInPandas(_shared, "block long, bucket long, shared binary")
-              .groupBy("block").agg(F.collect_list(F.struct("bucket", "shared")).alias("answers")))
+    anchors = blocks.mapInPandas(_anchors(buckets), "block long, bucket long, anchors binary, several binary, contexts binary")
+    shared = (anchors.groupBy("bucket").applyInPandas(_shared, "block long, bucket long, shared binary, crowded binary")
+              .groupBy("block").agg(F.collect_list(F.struct("bucket", "shared", "crowded")).alias("answers")))
     found = (blocks.join(shared, "block").mapInPandas(
         _shared_pieces(buckets),
         "block long, bucket long, starts binary, counts binary, docs binary, text binary")

@@ -104,13 +104,13 @@ def test_shards_are_gapless_and_grow_into_the_new_one(spark, empty):
     assert sharding.assign_shards(empty, "doc_id", "text", 7).count() == 0
 
 
-def test_repeated_bytes_equal_brute_force(docs, empty, texts):
-    first = {}
+def without_repeats(texts):
+    """What remove_repeats returns, by looking up every string of 50 bytes."""
+    first, want = {}, []
     data = [(k, (t or "").encode()) for k, t in texts]
     for key, text in data:
         for at in range(len(text) - 49):
             first[text[at:at + 50]] = min(key, first.get(text[at:at + 50], key))
-    want = []
     for key, text in data:
         gone = [False] * len(text)
         for at in range(len(text) - 49):
@@ -119,16 +119,46 @@ def test_repeated_bytes_equal_brute_force(docs, empty, texts):
         kept = bytes(c for c, g in zip(text, gone) if not g)
         runs = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         want.append((key, len(text), sum(gone), runs, hashlib.sha256(kept).hexdigest()))
-    assert sorted(map(tuple, repeated_passages.remove_repeats(docs).collect())) == sorted(want)
+    return sorted(want)
+
+
+def test_repeated_bytes_equal_brute_force(docs, empty, texts):
+    assert sorted(map(tuple, repeated_passages.remove_repeats(docs).collect())) == without_repeats(texts)
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_a_footer_after_many_texts_is_spread_over_buckets(monkeypatch):
+    footer = " All rights reserved. Printed on the press of the harbour office."
+    texts = [(i, prose(i, 12) + footer + prose(i % 3, 9)) for i in range(600)]
+    blocks = [next(repeated_passages._blocks(iter([pd.DataFrame(texts[at:at + 200], columns=["id", "text"])])))
+              for at in (0, 200, 400)]
+
+    def run(limit):
+        """The summaries, and the most text that meets in one bucket."""
+        monkeypatch.setattr(repeated_passages, "CROWDED", limit)
+        anchors = pd.concat(repeated_passages._anchors(64)(iter(blocks)))
+        shared = pd.concat([repeated_passages._shared(rows) for _, rows in anchors.groupby("bucket")])
+        asked = [b.assign(answers=[shared[shared["block"] == b["block"][0]].to_dict("records")]) for b in blocks]
+        sent = pd.concat(repeated_passages._shared_pieces(64)(iter(asked)))
+        largest = max(sum(len(zstandard.decompress(t)) for t in rows["text"].dropna()) for _, rows in sent.groupby("bucket"))
+        found = pd.concat([repeated_passages._repeats(rows) for _, rows in sent.groupby("bucket")])
+        done = [b.assign(answers=[found[found["block"] == b["block"][0]].to_dict("records")]) for b in blocks]
+        rows = pd.concat(repeated_passages._summaries(iter(done)))
+        return sorted(rows.itertuples(index=False, name=None)), largest / sent["text"].dropna().map(
+            lambda t: len(zstandard.decompress(t))).sum()
+
+    together, part_of_one = run(10 ** 6)
+    spread, part_of_most = run(100)
+    assert together == spread == without_repeats(texts)
+    assert part_of_most < 0.1 < part_of_one
+
+
 def test_copies_in_a_block_are_sent_once():
     text = prose(1, 300)
     rows = pd.DataFrame({"id": range(500), "text": [text] * 500})
     block = next(repeated_passages._blocks(iter([rows])))
     shared = repeated_passages._shared(pd.concat(repeated_passages._anchors(1)(iter([block]))))
-    block["answers"] = [shared[["bucket", "shared"]].to_dict("records")]
+    block["answers"] = [shared[["bucket", "shared", "crowded"]].to_dict("records")]
     sent = pd.concat(repeated_passages._shared_pieces(1)(iter([block])))
     assert sum(len(zstandard.decompress(t)) for t in sent["text"].dropna()) < 10 * len(text)
 
