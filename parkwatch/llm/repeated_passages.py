@@ -42,6 +42,7 @@ SPAN = LENGTH - ANCHOR + 1    # anchors inside one string, and most strings in o
 BLOCK_BYTES = 4_000_000
 BUCKET_BYTES = 3_000_000      # text per bucket of anchors, about
 COLLECTION_BYTES = 100_000    # text that is sorted together, about: it fits in a processor's cache
+WORDS = (*range(0, LENGTH - 8, 8), LENGTH - 8)  # where the eight-byte words that cover a string start
 CROWDED = 50_000              # different pieces of one anchor that still meet in one task, about
 SLICE = 1 << 19
 EDGE = 0xFF                   # no byte of UTF-8
@@ -236,7 +237,7 @@ def _single_strings(data: np.ndarray, start: np.ndarray, count: np.ndarray, doc:
     start, doc = _spread(start, count), np.repeat(doc, count)
     gone = [_repeat_within(data, start[at:at + SLICE], np.ones(min(SLICE, len(start) - at), np.int64), doc[at:at + SLICE])
             for at in range(0, len(start), SLICE)]
-    code = _mixed(*(_word(data, start + at) for at in (*range(0, LENGTH - 8, 8), LENGTH - 8)))
+    code = _mixed(*(_word(data, start + at) for at in WORDS))
     return start, doc, code, np.concatenate(gone)
 
 
@@ -284,16 +285,17 @@ def sorted_suffixes(flat: np.ndarray, ends: np.ndarray) -> np.ndarray:
     Each string stands after an ``EDGE`` byte and stops at its end.  A round has
     the suffixes of up to one symbol more than the round before: the empty ones,
     then the old ones with the symbol before them, sorted by that symbol alone.
-    Those symbols are the Burrows-Wheeler transform of the round.
+    Those symbols are the Burrows-Wheeler transform of the round.  Whole strings,
+    which stand after an ``EDGE``, sort last and have nothing to grow by.
     """
     order = ends
     while True:
-        transform = flat[order - 1]
-        open_rows = transform != EDGE
-        grown = order[open_rows][np.argsort(transform[open_rows], kind="stable")] - 1
+        before = order - 1
+        transform = flat.take(before, mode="clip")
+        grown = np.argsort(transform, kind="stable")[:np.count_nonzero(transform != EDGE)]
         if len(grown) + len(ends) == len(order):
             return order
-        order = np.concatenate([ends, grown])
+        order = np.concatenate([ends, before.take(grown, mode="clip")])
 
 
 def first_document(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -308,11 +310,11 @@ def first_document(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np
     owners = owner[order]
     whole = order + LENGTH <= ends[owners]
     order, owners = order[whole], owners[whole]
-    new = np.ones(len(order), bool)
-    for at in range(1, len(order), SLICE // LENGTH):  # common prefixes of neighbours
-        here = np.arange(at, min(at + SLICE // LENGTH, len(order)))
-        column = np.arange(LENGTH)
-        new[here] = (flat[order[here, None] + column] != flat[order[here - 1, None] + column]).any(axis=1)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for at in WORDS:  # common prefixes of neighbours
+        word = _word(flat, order + at)
+        new[1:] |= word[1:] != word[:-1]
     first = np.full(len(flat), NO_ID)
     least = np.minimum.reduceat(docs[owners], np.flatnonzero(new))
     first[order] = least[np.cumsum(new) - 1]
