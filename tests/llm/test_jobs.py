@@ -52,7 +52,7 @@ def test_shards_hold_every_document_once(spark, folder):
     placed = {r.doc_id: r for r in jobs.shard_documents(spark, folder).collect()}
     for i, text in enumerate(TEXTS):
         data = (text or "").encode()
-        assert (placed[i].size, placed[i].text_crc32, placed[i].law) == (len(data) + 8, zlib.crc32(data), "key") or text is None
+        assert (placed[i].size, placed[i].text_crc32, placed[i].law) == (len(data) + 8, zlib.crc32(data), "key")
         assert 0 <= placed[i].shard < jobs.SHARDS and placed[i].grown_shard in (placed[i].shard, jobs.SHARDS)
     for shard in {r.shard for r in placed.values()}:
         slots = sorted(r.slot for r in placed.values() if r.shard == shard)
