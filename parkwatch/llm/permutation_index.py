@@ -11,7 +11,8 @@ products grow with.  Vectors of unequal length are therefore ranked within bands
 of length, and longer bands get a larger part of the share.
 
 Every vector is indexed; pivots come from a bounded sample.  On 64-dimensional
-vectors without clusters the defaults find 95 % of the true neighbours.
+vectors without clusters the defaults find 95 % of the true neighbours; a share of
+1 scores every row and finds all of them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwatch.llm.common import bounded_sample, prepare
+from parkwatch.llm.common import bounded_sample, prepare, stored
+from parkwatch.session import new_run_dir
 
 PIVOTS = 256
 PREFIX = 64            # nearest pivots that represent a vector
@@ -34,6 +36,7 @@ EQUAL_LENGTHS = 1.01   # lengths that differ by no more than this factor are one
 SEGMENT_ROWS = 1 << 14
 QUERIES_AT_ONCE = 4096
 PIVOT_SAMPLE = 4 * PIVOTS
+HITS = "query_id long, vec_id long, score double"
 
 
 def closeness(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
@@ -59,13 +62,19 @@ def length_bands(vectors: np.ndarray, scored: int) -> list[tuple[np.ndarray, int
 
 
 class Segment:
-    """An index over some of the vectors: their ids, and a file per pivot."""
+    """An index over some of the vectors: their ids, and a file per pivot.  Repeated rows are held once."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, prefix: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, prefix: int, share: float = SHARE):
         order = np.argsort(ids, kind="stable")  # equal vectors rank by id
-        self.ids, self.vectors = ids[order], vectors[order]
+        ids, vectors = ids[order], vectors[order]
+        if (ids[1:] == ids[:-1]).any():
+            seen: dict[tuple[int, bytes], int] = {}
+            for row, (key, vector) in enumerate(zip(ids.tolist(), vectors)):
+                seen.setdefault((key, vector.tobytes()), row)
+            ids, vectors = ids[list(seen.values())], vectors[list(seen.values())]
+        self.ids, self.vectors = ids, vectors
         self.files = np.ascontiguousarray(closeness(self.vectors, pivots, prefix).T)
-        self.scored = min(len(ids), max(LEAST_SCORED, int(SHARE * len(ids))))
+        self.scored = min(len(ids), max(LEAST_SCORED, int(np.ceil(share * len(ids)))))
         self.bands = length_bands(self.vectors, self.scored)
         self.last = np.arange(len(ids) - 1, -1, -1)
 
@@ -86,13 +95,13 @@ class Segment:
         return self.ids[rows[best]], scores[best]
 
 
-def _search_all(pivots: np.ndarray, prefix: int, query_ids: np.ndarray, queries: np.ndarray, k: int):
+def _search_all(pivots: np.ndarray, prefix: int, share: float, query_ids: np.ndarray, queries: np.ndarray, k: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         near = closeness(queries, pivots, prefix)
 
         def found(rows: list[pd.DataFrame]) -> pd.DataFrame:
             ids = np.concatenate([r["id"].to_numpy() for r in rows])
-            segment = Segment(ids, np.stack([v for r in rows for v in r["vector"]]), pivots, prefix)
+            segment = Segment(ids, np.stack([v for r in rows for v in r["vector"]]), pivots, prefix, share)
             hits = [segment.search(q, v, n, k) for q, v, n in zip(query_ids, queries, near)]
             return pd.DataFrame({"query_id": np.repeat(query_ids, [len(h[0]) for h in hits]),
                                  "vec_id": np.concatenate([h[0] for h in hits]),
@@ -115,35 +124,41 @@ def _matrix(vectors: list) -> np.ndarray:
 
 
 def nearest(table: DataFrame, every: int = 20, k: int = 20, key: str = "vec_id",
-            vector: str = "embedding") -> DataFrame:
+            vector: str = "embedding", share: float = SHARE) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` nearest rows found for each query row.
 
     Queries are the rows whose key ``every`` divides; the row itself is no
-    neighbour.  Equal scores rank by key.  Rows without key, null, empty and zero
-    vectors, those with null or non-finite components and those of another length
-    than most take no part.  Other columns are not read.
+    neighbour.  ``share`` of the rows are scored on their vectors: 1 finds all true
+    neighbours.  Equal scores rank by key.  Rows that repeat both key and vector
+    count once.  Rows without key, null, empty and zero vectors, those with null or
+    non-finite components and those of another length than most take no part.
+    Other columns are not read.
 
     Queries are broadcast in blocks of ``QUERIES_AT_ONCE``; each block is one pass
-    over the vectors.
+    over the vectors, whose result is written before the next one starts.
     """
-    prepare(table.sparkSession)
+    spark = table.sparkSession
+    prepare(spark)
     wide = table.select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("vector")).where(
         F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     length = wide.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = wide.where(F.size("vector") == (length["n"] if length else 0))
-    sample = bounded_sample(rows, "id", PIVOT_SAMPLE).orderBy("id").collect()
+    sample = bounded_sample(rows, "id", PIVOT_SAMPLE).distinct().orderBy("id", "vector").collect()
     pivots = list(dict.fromkeys(tuple(r["vector"]) for r in sample))[:PIVOTS]
     prefix = min(PREFIX, len(pivots))
-    asked = rows.where(F.pmod("id", F.lit(every)) == 0)
-    blocks = 1 + asked.count() // QUERIES_AT_ONCE if pivots else 0
-    hits = table.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    asked = stored(rows.where(F.pmod("id", F.lit(every)) == 0).distinct(), "nearest-queries")
+    blocks = 1 + asked.count() // QUERIES_AT_ONCE
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    path = new_run_dir(spark, "nearest")
+    ranked = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    ranked.write.parquet(path)
     for block in range(blocks):
         queries = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").collect()
         if queries:
-            search = _search_all(_matrix(pivots), prefix, np.array([q["id"] for q in queries]),
+            search = _search_all(_matrix(pivots), prefix, share, np.array([q["id"] for q in queries]),
                                  _matrix([q["vector"] for q in queries]), k)
-            hits = hits.unionAll(rows.mapInPandas(search, hits.schema))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            hits = rows.mapInPandas(search, HITS).distinct()  # a repeated row may lie in two segments
+            (hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+             .select(ranked.columns).write.mode("append").parquet(path))
+    return spark.read.schema(ranked.schema).parquet(path)

@@ -340,6 +340,22 @@ def test_nearest_vectors_reach_recall(spark):
     assert permutation_index.nearest(table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_are_exact_if_all_are_scored(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "LEAST_SCORED", 10)
+    monkeypatch.setattr(permutation_index, "QUERIES_AT_ONCE", 16)  # several blocks
+    vectors = np.random.default_rng(4).integers(-2, 3, size=(600, 6)).astype(np.float32)  # many equal scores
+    vectors[:, 0] = 1
+    rows = [(i, v.tolist(), "x", i) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:300] * 2, "vec_id long, embedding array<float>, id string, rank int")
+    found = permutation_index.nearest(table.repartition(5), share=1).toPandas().sort_values(["query_id", "rank"])
+    expected = []
+    for query in range(0, 600, 20):
+        scores = vectors.astype(np.float64) @ vectors[query]
+        others = sorted((-score, i) for i, score in enumerate(scores) if i != query)[:20]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(others, 1)]
+    assert list(found.itertuples(index=False, name=None)) == expected
+
+
 @pytest.mark.parametrize("spread", [0, 0.2, 0.5, 1])
 def test_recall_does_not_depend_on_equal_lengths(spread):
     rng = np.random.default_rng(8)
