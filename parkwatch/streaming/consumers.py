@@ -34,7 +34,7 @@ from parkwatch.operators import messages as msg
 from parkwatch.operators import topic as tp
 from parkwatch.operators.keyed import last_per_key, with_previous
 from parkwatch.operators.table import item_image
-from parkwatch.schemas import ALERT_CODE, ITEM_IMAGE, LEGACY_ALERT_CODE
+from parkwatch.schemas import ALERT_CODE, ITEM_IMAGE, LEGACY_ALERT_CODE, STORED_COLUMNS
 from parkwatch.session import ship_package
 from parkwatch.sinks.console import print_rows
 from parkwatch.streaming.expiry import expiry_day
@@ -104,10 +104,15 @@ def run_alert_consumer(records: DataFrame, out: str, checkpoint: str, code: str
 
 
 def _new_writes(batch: DataFrame, tables: BatchTables, paired: bool) -> DataFrame:
-    """The batch's valid records as writes, those that came before left out; stores the rejects."""
-    fresh = tables.unseen(batch)
-    tables.append("rejects", msg.rejected_records(fresh).distinct())
-    return msg.to_stored_writes(msg.valid_messages(fresh), paired=paired).distinct()
+    """The batch's valid records as writes, those that came before left out; stores the rejects.
+
+    Records are cached once their copies are dropped: Spark bounds the parts of that
+    shuffle, while a part of the source may hold any number of records.
+    """
+    records = msg.stored_or_rejected(msg.with_decoded(tables.unseen(batch)), paired=paired)
+    records = tables.cache(records.distinct())
+    tables.append("rejects", records.where("output = 'rejects'").select("seq", "ingest_epoch", "value", "reason"))
+    return records.where("output = 'message_table'").select(*STORED_COLUMNS)
 
 
 def run_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired: bool = True,
@@ -117,7 +122,7 @@ def run_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired:
     Writes lie together by the day they expire (see ``expiry.purge_expired``).
     """
     def store(batch: DataFrame, tables: BatchTables) -> None:
-        batch = msg.with_decoded(batch).persist()
+        batch = batch.persist()
         tables.append("message_table", _new_writes(batch, tables, paired), part=expiry_day(F.col("ttl")))
         tables.mark_seen(batch)
         batch.unpersist()
@@ -129,7 +134,7 @@ def run_upsert_consumer(records: DataFrame, out: str, checkpoint: str, paired: b
                         buckets: int = BUCKETS, **start_args) -> StreamingQuery:
     """Merge each batch into ``message_table``: one row per id, the write with the largest seq."""
     def merge(batch: DataFrame, tables: BatchTables) -> None:
-        batch = msg.with_decoded(batch).persist()
+        batch = batch.persist()
         tables.upsert("message_table", _new_writes(batch, tables, paired), "id", ["seq"], buckets)
         tables.mark_seen(batch)
         batch.unpersist()
@@ -186,14 +191,13 @@ def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, pair
     and again: read the result with ``read_changes``.
     """
     def emit(batch: DataFrame, tables: BatchTables) -> None:
-        batch = msg.with_decoded(batch).persist()
-        writes = _new_writes(batch, tables, paired).persist()
+        batch = batch.persist()
+        writes = _new_writes(batch, tables, paired)
         earlier = tables.lookup("message_table", "id", writes)
         changes = _changes_around(writes, earlier).withColumn("batch_id", F.lit(tables.batch_id).cast("long"))
         tables.append("changes", changes, merge=_newest_changes)
         tables.append("message_table", writes, sort=("id", "seq"))
         tables.mark_seen(batch)
-        writes.unpersist()
         batch.unpersist()
 
     return _run(records, out, checkpoint, emit, **start_args)
@@ -227,12 +231,10 @@ def run_statistics_consumer(records: DataFrame, out: str, checkpoint: str, paire
     ones, so no batch counts the whole table.  Read the counts with ``read_statistics``.
     """
     def count(batch: DataFrame, tables: BatchTables) -> None:
-        batch = msg.with_decoded(batch).persist()
         writes = tables.append("message_table", _new_writes(batch, tables, paired))
         items = writes.select("id", "seq", "droneId", ticket_month(F.col("time")).alias("month"), "violationCode")
         tables.append("counts", _tally(tables.upsert("items", items, "id", ["seq"], buckets)), merge=_summed)
         tables.mark_seen(batch)
-        batch.unpersist()
 
     return _run(records, out, checkpoint, count, **start_args)
 

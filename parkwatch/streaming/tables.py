@@ -103,6 +103,8 @@ class BatchTables:
     def begin(self, batch: DataFrame, batch_id: int) -> bool:
         """Start a batch from the last commit; false if it was already complete."""
         self.spark, self.batch_id, self.state = batch.sparkSession, batch_id, _load(self.spark, self.out)
+        # Cached rows of a small batch lie in few parts, as its other rows do.
+        self.spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         counted_by = self.checkpoint and json.loads(read_text(self.spark, f"{self.checkpoint}/metadata") or "{}").get("id")
         if self.state.get("counted_by") != counted_by:
             self.state |= {"counted_by": counted_by, "batch": -1}
@@ -133,6 +135,11 @@ class BatchTables:
         self._made -= set(old)
         self._replaced = [r for r in self._replaced if r[1] not in old]
 
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that a batch uses several times until its commit."""
+        self._cached.append(rows.persist())
+        return rows
+
     def _folders(self, table: str) -> list[dict]:
         return self.state["tables"].get(table, {"folders": []})["folders"]
 
@@ -229,8 +236,7 @@ class BatchTables:
         ``buckets`` so that one holds about 128 MB of the table.
         """
         bucket = F.pmod(F.hash(key), F.lit(buckets)).cast("string")
-        newest = last_per_key(rows, [key], order).persist()
-        self._cached.append(newest)
+        newest = self.cache(last_per_key(rows, [key], order))
         touched = [r[0] for r in newest.select(bucket).distinct().collect()]
         stored = self.read(table, touched)
         if stored is None:

@@ -195,3 +195,28 @@ def test_purge_leaves_no_file_with_an_expired_item(spark, tmp_path):
     on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/message_table")
     assert sorted(tuple(r) for r in on_disk.select("seq", "id", "ttl").collect()) == want
     assert os.path.exists(tmp_path / CURRENT)
+
+
+@pytest.mark.parametrize("job", [streams.live_statistics])
+def test_no_task_holds_a_whole_part_of_the_source(spark, tmp_path, monkeypatch, job):
+    # Made-up records, all in one file, which one task reads.
+    value = F.format_string('{"location":"%s Alder St","time":"05/03/2017","droneId":"%s"}', F.repeat(F.lit("1"), 100), F.col("id"))
+    spark.range(0, 4000, 1, 1).select(F.col("id").alias("seq"), F.lit(1000).cast("long").alias("ingest_epoch"),
+                                      F.lit(None).cast("string").alias("partition_key"), value.alias("value")
+                                      ).write.parquet(f"{tmp_path}/wire_messages.parquet")
+    largest = []
+    persist = type(spark.range(1)).persist
+
+    def measured(rows, *args):
+        cached = persist(rows, *args)
+        size = F.sum(F.length(F.to_json(F.struct("*")))).alias("size")
+        largest.append(cached.groupBy(F.spark_partition_id()).agg(size).agg(F.max("size")).first()[0])
+        return cached
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", measured)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        assert job(spark, str(tmp_path)).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert largest and max(largest) < 4000 * 150 / 4
