@@ -191,14 +191,12 @@ def run_change_feed_consumer(records: DataFrame, out: str, checkpoint: str, pair
     and again: read the result with ``read_changes``.
     """
     def emit(batch: DataFrame, tables: BatchTables) -> None:
-        batch = batch.persist()
         writes = _new_writes(batch, tables, paired)
         earlier = tables.lookup("message_table", "id", writes)
         changes = _changes_around(writes, earlier).withColumn("batch_id", F.lit(tables.batch_id).cast("long"))
         tables.append("changes", changes, merge=_newest_changes)
         tables.append("message_table", writes, sort=("id", "seq"))
         tables.mark_seen(batch)
-        batch.unpersist()
 
     return _run(records, out, checkpoint, emit, **start_args)
 
