@@ -122,10 +122,8 @@ def run_storage_consumer(records: DataFrame, out: str, checkpoint: str, paired:
     Writes lie together by the day they expire (see ``expiry.purge_expired``).
     """
     def store(batch: DataFrame, tables: BatchTables) -> None:
-        batch = batch.persist()
         tables.append("message_table", _new_writes(batch, tables, paired), part=expiry_day(F.col("ttl")))
         tables.mark_seen(batch)
-        batch.unpersist()
 
     return _run(records, out, checkpoint, store, **start_args)
 
