@@ -132,10 +132,8 @@ def run_upsert_consumer(records: DataFrame, out: str, checkpoint: str, paired: b
                         buckets: int = BUCKETS, **start_args) -> StreamingQuery:
     """Merge each batch into ``message_table``: one row per id, the write with the largest seq."""
     def merge(batch: DataFrame, tables: BatchTables) -> None:
-        batch = batch.persist()
         tables.upsert("message_table", _new_writes(batch, tables, paired), "id", ["seq"], buckets)
         tables.mark_seen(batch)
-        batch.unpersist()
 
     return _run(records, out, checkpoint, merge, **start_args)
 

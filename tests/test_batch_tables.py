@@ -198,7 +198,7 @@ def test_purge_leaves_no_file_with_an_expired_item(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [streams.live_statistics, streams.stream_change_feed, streams.stream_fanout,
-                                 streams.stream_to_table])
+                                 streams.stream_to_table, streams.stream_upsert_table])
 def test_no_task_holds_a_whole_part_of_the_source(spark, tmp_path, monkeypatch, job):
     # Made-up records, all in one file, which one task reads.
     value = F.format_string('{"location":"%s Alder St","time":"05/03/2017","droneId":"%s"}', F.repeat(F.lit("1"), 100), F.col("id"))
